@@ -50,12 +50,18 @@ def tile_xy(lat: Column | str, lon: Column | str, zoom: Column | int) -> tuple[C
     return clamp(x), clamp(y)
 
 
-def grid_cell(lat: Column | str, lon: Column | str, cell_deg: float) -> Column:
-    """The grid cell (row, col) of a point on a ``cell_deg`` degree grid."""
+def grid_cell(lat: Column | str, lon: Column | str, cell_deg: float, wrap: bool = True) -> Column:
+    """The grid cell (row, col) of a point on a ``cell_deg`` degree grid.
+
+    With ``wrap`` the column index wraps at ±180° (for circles that cross
+    the antimeridian); otherwise it is clamped (for boxes that never do).
+    """
     lat, lon = col(lat), col(lon)
     ncols = int(math.ceil(360.0 / cell_deg))
-    r = F.floor((lat + 90.0) / cell_deg).cast("int")
-    c = F.pmod(F.floor((lon + 180.0) / cell_deg).cast("int"), F.lit(ncols))
+    nrows = int(math.ceil(180.0 / cell_deg))
+    r = F.least(F.floor((lat + 90.0) / cell_deg).cast("int"), F.lit(nrows - 1))
+    c = F.floor((lon + 180.0) / cell_deg).cast("int")
+    c = F.pmod(c, F.lit(ncols)) if wrap else F.least(F.greatest(c, F.lit(0)), F.lit(ncols - 1))
     return F.struct(r.alias("r"), c.alias("c"))
 
 
@@ -110,8 +116,8 @@ def ring_crossings(ring: Column, lat: Column, lon: Column) -> Column:
     half-open test puts a point on a shared edge in exactly one polygon.
     """
     def step(acc, i):
-        a = F.element_at(ring, i)
-        b = F.element_at(ring, i + 1)
+        a = F.try_element_at(ring, i)
+        b = F.try_element_at(ring, i + 1)
         straddles = (a["lat"] > lat) != (b["lat"] > lat)
         cross_lon = a["lon"] + F.try_divide((lat - a["lat"]) * (b["lon"] - a["lon"]),
                                             b["lat"] - a["lat"])
