@@ -80,7 +80,8 @@ def header_cells(cells: DataFrame, marker: str = "report id") -> tuple[DataFrame
 
 
 def cells_to_records(cells: DataFrame, fields: dict[str, Column], marker: str = "report id",
-                     key_name: str = "report id") -> tuple[DataFrame, DataFrame]:
+                     key_name: str = "report id", reject_repeated: bool = True,
+                     key_nonblank: bool = False) -> tuple[DataFrame, DataFrame]:
     """Records from cells by header text; tabs with repeated headers rejected.
 
     ``fields`` maps an output column to an expression over the joined cell
@@ -93,12 +94,15 @@ def cells_to_records(cells: DataFrame, fields: dict[str, Column], marker: str =
     reps = (named.groupBy(*SHEET, "name").agg(F.count(F.lit(1)).alias("__n"))
                  .where(F.col("__n") > 1)
                  .groupBy(*SHEET).agg(F.sort_array(F.collect_set("name")).alias("repeated")))
-    good = named.join(reps.select(*SHEET), SHEET, "left_anti")
+    good = named.join(reps.select(*SHEET), SHEET, "left_anti") if reject_repeated else named
     body = (cells.join(good.select(*SHEET, "header_row", "col_no", "name"), [*SHEET, "col_no"])
                  .where(F.col("row_no") > F.col("header_row")))
     aggs = [F.max(F.when(F.col("name") == key_name, F.col("value"))).alias("__key")]
     aggs += [F.max(expr).alias(out) for out, expr in fields.items()]
-    rec = body.groupBy(*SHEET, "row_no").agg(*aggs).where(F.col("__key").isNotNull()).drop("__key")
+    has_key = F.col("__key").isNotNull()
+    if key_nonblank:
+        has_key = has_key & (trim_ws("__key") != "")
+    rec = body.groupBy(*SHEET, "row_no").agg(*aggs).where(has_key).drop("__key")
     return rec, reps
 
 
