@@ -77,7 +77,9 @@ def carry_forward_scores(spark: SparkSession, base: str) -> DataFrame:
     v = visits(spark, base, unique=True).withColumn("site", code("site_code"))
     s = score_col()
     sited = v.where(F.col("site").isNotNull())
-    found = nearest_known(sited, ["site"], _order(), "submitted_at",
+    # rows tied on the whole order put the known score first, so a tie is
+    # filled from its twin rather than from an older visit
+    found = nearest_known(sited, ["site"], _order() + [s.isNull()], "submitted_at",
                           payload=s, known=s.isNotNull(), out="__prev")
     filled = found.select("report_id", "ingested_at", "site", "submitted_at",
                           F.coalesce(score_col(), F.col("__prev")).alias("score"))
