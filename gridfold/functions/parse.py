@@ -158,7 +158,8 @@ def json_string(v: Column, path: str) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+    """True for a JSON object, false for anything else (including no JSON)."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def truthy(c: Column | str) -> Column:
