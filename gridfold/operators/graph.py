@@ -1,4 +1,4 @@
-"""Connected components of an edge list by iterated minimum-label propagation."""
+"""Connected components of an edge list."""
 
 from __future__ import annotations
 
@@ -6,34 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, checkpoint_dir: str,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """``(site_id, group_id)`` for every vertex with an edge; group_id = min vertex.
+def connected_components(edges: DataFrame, src: str, dst: str, checkpoint_dir: str) -> DataFrame:
+    """``(node, component)`` for every node with an edge; the component is its smallest node.
 
-    Each round every vertex takes the smallest label among itself and its
-    neighbours; rounds repeat until no label changes, however many that
-    takes.  Labels are persisted in ``checkpoint_dir`` every round (a shared
-    folder), which keeps each round's plan short.
+    Edges are rewritten until each points from a node straight to the smallest
+    node of its component.  A round has two steps, which keep the number of
+    edges and need rounds in proportion to the logarithm of a chain's length:
+
+    * every node hands its larger neighbours to its smallest neighbour;
+    * every node hands itself and its smaller neighbours to the smallest of them.
+
+    Minima are combined before the shuffle and joined back on the node, so a
+    node with very many edges is split like any skewed join key.  Each round is
+    written to ``checkpoint_dir`` (a shared folder), which keeps plans short and
+    lets a job go on after executors are lost.
     """
     spark = edges.sparkSession
-    e = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-              .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-              .distinct())
-    e_path = f"{checkpoint_dir}/edges"
-    e.write.mode("overwrite").parquet(e_path)
-    e = spark.read.parquet(e_path)
-    labels = e.select(F.col("u").alias("site_id")).distinct().withColumn("group_id", F.col("site_id"))
-    for i in range(max_rounds):
-        proposals = (e.join(labels.withColumnRenamed("site_id", "u"), "u")
-                      .select(F.col("v").alias("site_id"), "group_id"))
-        new = (labels.unionByName(proposals).groupBy("site_id")
-                     .agg(F.min("group_id").alias("group_id")))
-        path = f"{checkpoint_dir}/labels_{i}"
-        new.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
-        changed = (new.join(labels.withColumnRenamed("group_id", "old"), "site_id")
-                      .where(F.col("group_id") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+
+    def smallest(e: DataFrame) -> DataFrame:
+        return e.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+
+    def written(e: DataFrame, name: str) -> DataFrame:
+        path = f"{checkpoint_dir}/{name}"
+        e.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    def mark(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u is not null and v is not null")
+    down = written(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges_0")
+    before, now, i = None, mark(down), 0
+    while now != before:
+        i += 1
+        both = down.where("u <> v").select("u", "v").unionByName(
+            down.where("u <> v").select(F.col("v").alias("u"), F.col("u").alias("v")))
+        up = (both.join(smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                  .unionByName(down.where("u = v").select("u", "v")).distinct())
+        up = written(up, f"up_{i}")
+        low = smallest(up)
+        down = (up.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                  .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
+        down = written(down, f"edges_{i}")
+        before, now = now, mark(down)
+    roots = down.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return (down.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                .unionByName(roots).distinct())

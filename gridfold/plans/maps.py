@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridfold.functions import geo, parse
 from gridfold.functions.text import code
 from gridfold.operators import geo as geo_ops
+from gridfold.operators.graph import connected_components
 from gridfold.plans.common import month_of, registry, visits
 from gridfold.session import work_dir
 from gridfold.sources.tables import table
@@ -193,19 +194,17 @@ def duplicate_site_groups(spark: SparkSession, base: str, km: float = 0.05,
                           checkpoint: str | None = None) -> DataFrame:
     """Connected groups of sites linked by distance <= ``km``.
 
-    Links come from the grid radius join; components from iterated
-    minimum-label propagation over the link list until no label changes.
-    Each round's labels are written to the shared checkpoint folder so
-    that lineage stays short and a lost executor costs one round.
+    Links come from the grid radius join.  Intermediate edges are written to
+    the shared checkpoint folder.
     """
     s = _site_points(spark, base)
     pts = s.select("site_id", F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon"))
     pairs = (geo_ops.radius_join(pts.withColumnRenamed("site_id", "a"), s, km)
              .where(F.col("a") != F.col("site_id"))
              .select("a", F.col("site_id").alias("b")))
-    from gridfold.operators.graph import connected_components
     comp = connected_components(pairs, "a", "b",
                                 checkpoint or work_dir(spark, "site_groups", fresh=True))
+    comp = comp.select(F.col("node").alias("site_id"), F.col("component").alias("group_id"))
     size = comp.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(size, "group_id").select("site_id", "group_id", "group_size")
 
