@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,21 @@ def build_session(master: str | None = None, app_name: str = "gridfold",
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send the library to the workers, once a session, so that they can import it from anywhere."""
+    context = spark.sparkContext
+    if "gridfold.zip" in {os.path.basename(f) for f in context.listFiles}:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    path = os.path.join(tempfile.mkdtemp(prefix="gridfold-"), "gridfold.zip")  # served while the session lasts
+    with zipfile.ZipFile(path, "w") as z:
+        for at, _, names in os.walk(os.path.join(root, "gridfold")):
+            for name in names:
+                if name.endswith(".py"):
+                    z.write(os.path.join(at, name), os.path.relpath(os.path.join(at, name), root))
+    context.addPyFile(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
