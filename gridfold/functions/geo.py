@@ -50,6 +50,12 @@ def tile_xy(lat: Column | str, lon: Column | str, zoom: Column | int) -> tuple[C
     return clamp(x), clamp(y)
 
 
+def _columns(cell_deg: float) -> tuple[int, float]:
+    """Number and width of the grid's columns: equal ones, so that the last meets the first at ±180°."""
+    n = max(1, int(360.0 // cell_deg))
+    return n, 360.0 / n
+
+
 def grid_cell(lat: Column | str, lon: Column | str, cell_deg: float, wrap: bool = True) -> Column:
     """The grid cell (row, col) of a point on a ``cell_deg`` degree grid.
 
@@ -57,10 +63,10 @@ def grid_cell(lat: Column | str, lon: Column | str, cell_deg: float, wrap: bool
     the antimeridian); otherwise it is clamped (for boxes that never do).
     """
     lat, lon = col(lat), col(lon)
-    ncols = int(math.ceil(360.0 / cell_deg))
+    ncols, width = _columns(cell_deg)
     nrows = int(math.ceil(180.0 / cell_deg))
     r = F.least(F.floor((lat + 90.0) / cell_deg).cast("int"), F.lit(nrows - 1))
-    c = F.floor((lon + 180.0) / cell_deg).cast("int")
+    c = F.floor((lon + 180.0) / width).cast("int")
     c = F.pmod(c, F.lit(ncols)) if wrap else F.least(F.greatest(c, F.lit(0)), F.lit(ncols - 1))
     return F.struct(r.alias("r"), c.alias("c"))
 
@@ -74,7 +80,7 @@ def circle_cells(lat: Column | str, lon: Column | str, km: float, cell_deg: floa
     point's single cell to these cells finds every pair within ``km`` once.
     """
     lat, lon = col(lat), col(lon)
-    ncols = int(math.ceil(360.0 / cell_deg))
+    ncols, width = _columns(cell_deg)
     nrows = int(math.ceil(180.0 / cell_deg))
     dlat = km / KM_PER_DEGREE
     lat_lo = F.greatest(lat - dlat, F.lit(-90.0))
@@ -85,8 +91,8 @@ def circle_cells(lat: Column | str, lon: Column | str, km: float, cell_deg: floa
     all_lons = dlon.isNull() | (dlon >= 180.0) | (poleward >= 89.999)
     r_lo = F.greatest(F.floor((lat_lo + 90.0) / cell_deg).cast("int"), F.lit(0))
     r_hi = F.least(F.floor((lat_hi + 90.0) / cell_deg).cast("int"), F.lit(nrows - 1))
-    c_lo = F.floor((lon - dlon + 180.0) / cell_deg).cast("int")
-    c_hi = F.floor((lon + dlon + 180.0) / cell_deg).cast("int")
+    c_lo = F.floor((lon - dlon + 180.0) / width).cast("int")
+    c_hi = F.floor((lon + dlon + 180.0) / width).cast("int")
     span_all = F.sequence(F.lit(0), F.lit(ncols - 1))
     span = F.when(all_lons | (c_hi - c_lo + 1 >= ncols), span_all).otherwise(
         F.array_distinct(F.transform(F.sequence(c_lo, c_hi), lambda c: F.pmod(c, F.lit(ncols)))))
@@ -98,12 +104,12 @@ def circle_cells(lat: Column | str, lon: Column | str, km: float, cell_deg: floa
 def box_cells(lat_lo: Column, lat_hi: Column, lon_lo: Column, lon_hi: Column,
               cell_deg: float) -> Column:
     """Every grid cell a lat/lon bounding box touches (no wrapping)."""
-    ncols = int(math.ceil(360.0 / cell_deg))
+    ncols, width = _columns(cell_deg)
     nrows = int(math.ceil(180.0 / cell_deg))
     r_lo = F.greatest(F.floor((lat_lo + 90.0) / cell_deg).cast("int"), F.lit(0))
     r_hi = F.least(F.floor((lat_hi + 90.0) / cell_deg).cast("int"), F.lit(nrows - 1))
-    c_lo = F.greatest(F.floor((lon_lo + 180.0) / cell_deg).cast("int"), F.lit(0))
-    c_hi = F.least(F.floor((lon_hi + 180.0) / cell_deg).cast("int"), F.lit(ncols - 1))
+    c_lo = F.greatest(F.floor((lon_lo + 180.0) / width).cast("int"), F.lit(0))
+    c_hi = F.least(F.floor((lon_hi + 180.0) / width).cast("int"), F.lit(ncols - 1))
     return F.flatten(F.transform(F.sequence(r_lo, r_hi), lambda r: F.transform(
         F.sequence(c_lo, c_hi), lambda c: F.struct(r.alias("r"), c.alias("c")))))
 
@@ -130,6 +136,6 @@ def in_polygon(rings: Column, lat: Column, lon: Column) -> Column:
     """Even-odd containment: inside the first ring and outside all others."""
     outer = F.element_at(rings, 1)
     inside_outer = (ring_crossings(outer, lat, lon) % 2) == 1
-    holes = F.slice(rings, 2, 1_000_000)
+    holes = F.slice(rings, F.lit(2), F.size(rings))
     in_hole = F.exists(holes, lambda r: (ring_crossings(r, lat, lon) % 2) == 1)
     return inside_outer & ~in_hole

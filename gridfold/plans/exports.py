@@ -64,12 +64,12 @@ def download_filtered_csv(spark: SparkSession, base: str, folder: str | None = N
 
 def export_visits_partitioned(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Visit reports as Parquet, one folder per submission month, read back."""
-    cols = ["report_id", "site_code", "submitted_at", "ingested_at", "score", "notes"]
-    v = visits(spark, base).select(*cols, F.date_format("submitted_at", "yyyy-MM").alias("month"))
+    v = visits(spark, base).select(*VISIT_SCHEMA.names, F.date_format("submitted_at", "yyyy-MM").alias("month"))
     folder = folder or work_dir(spark, "visits_by_month")
     write_table(v, folder, partition_by=["month"], mode="overwrite")
-    schema = T.StructType([VISIT_SCHEMA[c] for c in cols] + [T.StructField("month", T.StringType())])
-    return spark.read.schema(schema).parquet(folder)
+    schema = T.StructType([*VISIT_SCHEMA.fields, T.StructField("month", T.StringType())])
+    return (spark.read.schema(schema).parquet(folder)
+            .select("report_id", "site_code", "submitted_at", "ingested_at", "score", "notes", "month"))
 
 
 EXPORT_SCHEMA = T.StructType([VISIT_SCHEMA[c] for c in VISIT_SCHEMA.names])

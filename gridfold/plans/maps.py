@@ -209,7 +209,8 @@ def duplicate_site_groups(spark: SparkSession, base: str, km: float = 0.05,
     return comp.join(size, "group_id").select("site_id", "group_id", "group_size")
 
 
-def kmeans_site_clusters(spark: SparkSession, base: str, k: int = 20, seed: int = 11) -> DataFrame:
+def kmeans_site_clusters(spark: SparkSession, base: str, k: int = 20, seed: int = 11,
+                         rounds: int = 1000) -> DataFrame:
     """Twenty spatial clusters of sites by k-means on unit-sphere coordinates.
 
     Points are embedded as 3-D unit vectors so clusters do not break at the
@@ -222,7 +223,9 @@ def kmeans_site_clusters(spark: SparkSession, base: str, k: int = 20, seed: int
     e = s.select("site_id", "lat", "lon", (F.cos(rl) * F.cos(ro)).alias("ux"),
                  (F.cos(rl) * F.sin(ro)).alias("uy"), F.sin(rl).alias("uz"))
     feats = VectorAssembler(inputCols=["ux", "uy", "uz"], outputCol="features").transform(e)
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=rounds, featuresCol="features",
                    predictionCol="cluster").fit(feats)
+    if model.summary.numIter >= rounds:
+        raise RuntimeError(f"k-means has not settled after {rounds} rounds")
     out = model.transform(feats)
     return out.select("site_id", "lat", "lon", F.col("cluster").cast("int").alias("cluster"))

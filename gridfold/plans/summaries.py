@@ -416,9 +416,9 @@ def approx_inspectors_by_region(spark: SparkSession, base: str) -> DataFrame:
     """
     j = join_sites(visits(spark, base), registry(spark, base))
     insp = person_name("inspector", case="lower")
-    return (j.where(insp.isNotNull())
-             .groupBy("region", month_of("submitted_at").alias("month"))
-             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(insp, 12)).alias("n_inspectors")))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(insp, 12))
+    return (j.groupBy("region", month_of("submitted_at").alias("month"))
+             .agg(F.coalesce(estimate, F.lit(0)).alias("n_inspectors")))
 
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -433,9 +433,14 @@ def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_reports(spark: SparkSession, base: str, fraction: float = 0.01,
                    seed: int = 7) -> DataFrame:
-    """A reproducible Bernoulli sample of report rows."""
-    v = visits(spark, base).select("report_id", "ingested_at", "site_code", "score")
-    return v.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each report row independently with probability ``fraction``.
+
+    A row is drawn by the hash of the seed, its file's name and its place there,
+    so the same files give the same sample however they are split into tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return (visits(spark, base).where(draw < int(fraction * (1 << 40)))
+            .select("report_id", "ingested_at", "site_code", "score"))
 
 
 def explode_visit_tags(spark: SparkSession, base: str) -> DataFrame:

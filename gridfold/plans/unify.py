@@ -33,7 +33,9 @@ def unify_visit_sources(spark: SparkSession, base: str) -> DataFrame:
     """Form reports (latest versions), hosted-sheet records (after the edit
     log) and workbook records stacked into one typed table.
 
-    ``lineage`` names the source row: the report version, the sheet cell
+    ``channel`` is how a record came in: reports name their own source (form,
+    sheet or import), cells of hosted sheets are ``sheet`` and those of uploaded
+    files ``workbook``.  ``lineage`` names the source row: the report version, the sheet cell
     row, or the workbook sheet row.  Site ids come from the registry by
     normalised code (smallest id when a code repeats).
     """
@@ -43,7 +45,7 @@ def unify_visit_sources(spark: SparkSession, base: str) -> DataFrame:
         "status", "score", parse.money("amount", as_double=True).alias("amount"),
         F.concat_ws(":", F.lit("visit_reports"), "report_id",
                     F.date_format("ingested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("lineage"),
-        F.lit("form").alias("channel"))
+        F.coalesce(label("source"), F.lit("form")).alias("channel"))
     cells = sh.apply_cell_edits(table(spark, base, "sheet_cells"), table(spark, base, "cell_edits"))
     fields = {out: _field(name, how) for out, (name, how) in RECORD_FIELDS.items()}
     sheet_rec, _ = sh.cells_to_records(sh.fill_merged(cells), fields)
