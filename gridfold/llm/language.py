@@ -12,7 +12,7 @@ from gridfold.llm.common import id_bucket
 from gridfold.llm.sampling import labelled_texts
 from gridfold.sources.tables import table
 
-DIMENSIONS = 1 << 14
+DIMENSIONS = 1 << 13
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -22,7 +22,7 @@ def ngram_counts(text: bytes) -> np.ndarray:
     one = b * np.uint32(0x9E3779B1)
     two = (one[:-1] ^ b[1:]) * np.uint32(0x85EBCA6B)
     three = (two[:-1] ^ b[2:]) * np.uint32(0xC2B2AE35)
-    return sum(np.bincount(h >> np.uint32(18), minlength=DIMENSIONS) for h in (one, two, three))
+    return sum(np.bincount(h >> np.uint32(19), minlength=DIMENSIONS) for h in (one, two, three))
 
 
 class CentroidModel:
@@ -32,9 +32,9 @@ class CentroidModel:
     is farther from its centroid than nearly all training texts is flagged.
     """
 
-    def __init__(self, texts: list[bytes], langs: np.ndarray, clusters: int = 3, rounds: int = 8,
+    def __init__(self, texts: list[bytes], langs: np.ndarray, clusters: int = 8, rounds: int = 8,
                  outside: float = 0.005):
-        counts = np.stack([ngram_counts(t) for t in texts]).astype(np.float32)
+        counts = self._counted(texts)
         self.idf = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         vectors = self._scaled(counts)
         centroids, self.langs, limits = [], [], []
@@ -52,6 +52,13 @@ class CentroidModel:
             limits += [limit] * len(means)
         self.centroids, self.limits = np.concatenate(centroids).T.copy(), np.array(limits)
 
+    @staticmethod
+    def _counted(texts: list[bytes]) -> np.ndarray:
+        counts = np.empty((len(texts), DIMENSIONS), np.float32)
+        for row, text in zip(counts, texts):
+            row[:] = ngram_counts(text)
+        return counts
+
     def _scaled(self, counts: np.ndarray) -> np.ndarray:
         vectors = np.log1p(counts) * self.idf
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
@@ -61,8 +68,8 @@ class CentroidModel:
         out = []
         for at in range(0, len(texts), 256):
             some = texts[at:at + 256]
-            counts = np.stack([ngram_counts((t or "").encode("utf-8", "surrogatepass")) for t in some])
-            near = self._scaled(counts.astype(np.float32)) @ self.centroids
+            counts = self._counted([(t or "").encode("utf-8", "surrogatepass") for t in some])
+            near = self._scaled(counts) @ self.centroids
             best = near.argmax(axis=1)
             for text, k, cosine in zip(some, best.tolist(), near.max(axis=1).tolist()):
                 if text is None or not LETTER.search(text):
@@ -72,7 +79,7 @@ class CentroidModel:
         return out
 
 
-def predict_languages(docs: DataFrame, train: DataFrame, per_language: int = 1000) -> DataFrame:
+def predict_languages(docs: DataFrame, train: DataFrame, per_language: int = 600) -> DataFrame:
     """Add ``_lang``, a struct of lang_pred, score and rejected, to every row of ``docs``.
 
     ``train`` has doc_id, text and lang; about ``per_language`` of its rows of
