@@ -43,11 +43,16 @@ def merge_tables(left: DataFrame, right: DataFrame, left_on: Column, right_on: C
     """Equi-join with a column naming which side matched.
 
     ``side`` is ``both``, ``left_only`` or ``right_only``; null keys never
-    match, so such rows appear once with the other side null.
+    match, so such rows appear once with the other side null.  A full join is
+    a left join plus the right rows without a match: unlike a full outer join,
+    adaptive execution can split the left rows of a busy key over tasks.
     """
     lm = left.withColumn("__lk", left_on).withColumn("__lhit", F.lit(True))
     rm = right.withColumn("__rk", right_on).withColumn("__rhit", F.lit(True))
-    j = lm.join(rm, lm["__lk"] == rm["__rk"], how)
+    j = lm.join(rm, lm["__lk"] == rm["__rk"], "left" if how == "full" else how)
+    if how == "full":
+        alone = filter_by_keys(rm, left, F.col("__rk"), left_on, negate=True)
+        j = j.unionByName(alone, allowMissingColumns=True)
     s = (F.when(F.col("__lhit") & F.col("__rhit"), "both")
           .when(F.col("__lhit"), "left_only").otherwise("right_only"))
     return j.withColumn(side, s).drop("__lk", "__rk", "__lhit", "__rhit")
@@ -60,3 +65,14 @@ def filter_by_keys(df: DataFrame, keys: DataFrame, on: Column, key_col: Column,
     d = df.withColumn("__k", on)
     how = "left_anti" if negate else "left_semi"
     return d.join(k, on="__k", how=how).drop("__k")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, parts: int = 16) -> DataFrame:
+    """Join ``summary``, which has few rows for each ``key``, to rows of which one key may hold a large share.
+
+    The rows of a key are dealt over ``parts`` by a hash of their values, and
+    each part meets its own copy of the summary.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
+    copies = summary.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("__part", part).join(copies, [key, "__part"]).drop("__part")

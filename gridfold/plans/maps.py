@@ -9,6 +9,7 @@ from gridfold.functions import geo, parse
 from gridfold.functions.text import code
 from gridfold.operators import geo as geo_ops
 from gridfold.operators.graph import connected_components
+from gridfold.operators.relational import join_summary
 from gridfold.plans.common import month_of, registry, visits
 from gridfold.session import work_dir
 from gridfold.sources.tables import table
@@ -143,9 +144,10 @@ def assign_sites_to_zones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _zone_reports(spark: SparkSession, base: str) -> DataFrame:
-    v = visits(spark, base, unique=True).withColumn("__code", code("site_code"))
+    """Reports with the zone of their site; sites are placed first, so reports are joined once."""
+    v = visits(spark, base, unique=True).select(code("site_code").alias("__code"), "report_id", "submitted_at")
     s = registry(spark, base).select(code("site_code").alias("__code"), "site_id")
-    return v.join(s, "__code").join(site_zones(spark, base), "site_id")
+    return join_summary(v, s.join(site_zones(spark, base), "site_id"), "__code")
 
 
 def zone_monthly_visits(spark: SparkSession, base: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gridfold.functions import parse
 from gridfold.functions.text import code, label, trim_ws
-from gridfold.operators.ordered import epoch_micros, nearest_known, previous_values, running_totals
-from gridfold.operators.relational import filter_by_keys, merge_tables
+from gridfold.operators.ordered import epoch_micros, nearest_known, trailing_measures
+from gridfold.operators.relational import filter_by_keys, join_summary, merge_tables
 from gridfold.operators.rows import latest_per_key
 from gridfold.plans.common import registry, score_col, visits
 from gridfold.session import work_dir
@@ -108,38 +108,12 @@ def interpolate_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rolling_site_scores(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
-    """Running count and mean, a 3-row mean and a trailing ``days`` mean per site.
-
-    Running totals carry across time buckets; the trailing mean is the
-    difference of tie-inclusive running totals at ``t`` and at ``t - days``,
-    the latter found with an as-of lookup over the same buckets.
-    """
+    """Running count and mean, a 3-row mean and a trailing ``days`` mean per site."""
     v = (visits(spark, base, unique=True)
          .where(F.col("site_code").isNotNull() & score_col().isNotNull())
          .select(code("site_code").alias("site"), "report_id", "ingested_at", "submitted_at",
                  "score"))
-    d = running_totals(v, ["site"], "submitted_at",
-                       {"run_count": F.lit(1).cast("long"), "__run_sum": F.col("score")},
-                       order=_order())
-    d = running_totals(d, ["site"], "submitted_at",
-                       {"__pc": F.lit(1).cast("long"), "__ps": F.col("score")}, peers=True)
-    d = previous_values(d, ["site"], _order(), "submitted_at", "score", 2, "__prev2")
-    d = (d.withColumn("run_mean", F.col("__run_sum") / F.col("run_count"))
-          .withColumn("roll3", F.aggregate(F.col("__prev2"), F.col("score"), lambda a, x: a + x)
-                      / (F.size("__prev2") + 1)))
-    probes = (d.withColumn("__t", F.col("submitted_at") - F.expr(f"INTERVAL {days} DAYS"))
-               .withColumn("__kind", F.lit(1)))
-    marks = d.select("site", F.col("submitted_at").alias("__t"), "__pc", "__ps",
-                     F.lit(0).alias("__kind"))
-    u = probes.unionByName(marks, allowMissingColumns=True)
-    found = nearest_known(u, ["site"], [F.col("__t"), F.col("__kind")], "__t",
-                          payload=F.struct("__pc", "__ps"), known=F.col("__kind") == 0,
-                          out="__before")
-    found = found.where(F.col("__kind") == 1)
-    cnt = F.col("__pc") - F.coalesce(F.col("__before.__pc"), F.lit(0))
-    tot = F.col("__ps") - F.coalesce(F.col("__before.__ps"), F.lit(0.0))
-    return found.select("site", "report_id", "ingested_at", "submitted_at", "score",
-                        "run_count", "run_mean", "roll3", (tot / cnt).alias("roll7d"))
+    return trailing_measures(v, ["site"], SITE_ORDER, "score", days).withColumnRenamed("roll_days", "roll7d")
 
 
 def score_zscores_per_site(spark: SparkSession, base: str) -> DataFrame:
@@ -147,10 +121,10 @@ def score_zscores_per_site(spark: SparkSession, base: str) -> DataFrame:
     v = (visits(spark, base, unique=True)
          .where(F.col("site_code").isNotNull() & score_col().isNotNull())
          .select(code("site_code").alias("site"), "report_id", "ingested_at", "score"))
-    stats = v.groupBy(F.col("site").alias("__site")).agg(
+    stats = v.groupBy("site").agg(
         F.avg("score").alias("__m"), F.stddev_samp("score").alias("__sd"),
         F.count(F.lit(1)).alias("__n"))
-    j = v.join(stats, F.col("site") == F.col("__site"))
+    j = join_summary(v, stats, "site")
     z = F.when((F.col("__n") >= 2) & (F.col("__sd") != 0),
                (F.col("score") - F.col("__m")) / F.col("__sd"))
     return j.select("site", "report_id", "ingested_at", "score", z.alias("z"))
