@@ -48,17 +48,18 @@ def apportion(parts: DataFrame, want: str, seats: Column, within: list[str], key
     A divisor slightly too large gives every part its rounded quotient first,
     which leaves at most about one seat for each part; those go to the highest
     of the next quotients, equal ones by ``key``.  The work is in proportion to
-    the parts, not to the seats.
+    the parts, not to the seats.  Parts that all want nothing get no seats.
     """
     group = Window.partitionBy(*within)
     total, n = F.sum(want).over(group), F.count("*").over(group)
     ranked = group.orderBy(F.desc("_quotient"), *map(F.asc_nulls_last, key), "_next")
     dealt = (parts.withColumns({"_seats": seats.cast("long"), "_total": total, "_n": n})
-                  .withColumn("_first", F.when(F.col("_seats") > F.col("_n"), F.floor(
-                      F.col(want) * (F.col("_seats") - F.col("_n") / 2) / F.col("_total") + 0.5))
+                  .withColumn("_first", F.when((F.col("_seats") > F.col("_n")) & (F.col("_total") > 0), F.floor(
+                      F.try_divide(F.col(want) * (F.col("_seats") - F.col("_n") / 2), F.col("_total")) + 0.5))
                       .otherwise(0).cast("long"))
                   .withColumn("_left", F.col("_seats") - F.sum("_first").over(group))
-                  .withColumn("_more", F.ceil(F.col(want) * 1.5 * F.col("_n") / F.col("_total")) + 1))
+                  .withColumn("_more", F.ceil(
+                      F.try_divide(F.col(want) * 1.5 * F.col("_n"), F.col("_total"))) + 1))
     nexts = (dealt.withColumn("_next", F.explode(F.sequence(
                   F.lit(0).cast("long"), F.coalesce("_more", F.lit(0).cast("long")))))
                   .withColumn("_quotient", F.col(want) / (2 * (F.col("_first") + F.col("_next")) + 1))

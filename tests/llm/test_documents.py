@@ -102,6 +102,16 @@ def test_mix_meets_targets(docs, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("texts", [["river stone", "garden"], []])
+def test_mix_keeps_sources_without_words(spark, texts):
+    made = [(i, t, "full") for i, t in enumerate(texts)] + [(7, "", "bare"), (8, " \n", "bare"), (9, None, None)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    got = mixing.mix(docs.withColumn("_size", mixing.word_count(mixing.F.col("text")))).collect()
+    assert sorted(r.doc_id for r in got) == [m[0] for m in made]
+    assert all(r._target == r._whole * r._size + r._part == 0 for r in got if r.source != "full")
+    assert mixing.mixed_documents(docs).where("source is null or source = 'bare'").count() == 0
+
+
 def test_apportionment_is_sainte_lague(spark):
     votes = {"a": 53_000, "b": 24_000, "c": 23_000, "d": 0}
     seats = Counter()
