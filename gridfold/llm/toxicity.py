@@ -25,15 +25,18 @@ from gridfold.sources.tables import table
 # Word classes in English, French, German and Spanish.
 THREATS = frozenset("kill hurt destroy beat shoot stab tuer frapper détruire töten schlagen vernichten "
                     "matar golpear destruir".split())
-TARGETS = frozenset("you your yours he she they them him her vous tu toi vos ton du dich dir euch ihr sie "
+TARGETS = frozenset("you your yours he she they them him her vous tu toi vos ton du ihr sie "
                     "tú ti usted ustedes vosotros".split())
+# Targets that may stand before the threat; other ones are subjects there ("they destroy") unless a speaker comes first.
+OBJECTS = frozenset("te dich dir euch".split())
+SPEAKERS = frozenset("ich wir je nous yo".split())
 NEGATIONS = frozenset("not no never isn't aren't don't without nicht kein keine nie ne pas jamais nunca".split())
 REPORTS = frozenset("said says wrote called claimed quoted told dit écrit sagte schrieb nannte dijo escribió".split())
 
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n|]")
 STEMS = range(4, 8)  # lengths of word beginnings tried
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+CLASSES = OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, OBJECT, SPEAKER = range(8)
 
 
 @dataclass
@@ -49,8 +52,11 @@ class Transducer:
 
 
 INSULTS = Transducer({(0, INSULT): (1, 1.0), (1, INSULT): (2, 0.5)})
-THREATENING = Transducer({(0, THREAT): (1, 0.0), (1, TARGET): (2, 1.0)})
-AIMED = Transducer({(0, TARGET): (1, 0.0), (0, INSULT): (2, 0.0), (1, INSULT): (3, 0.3), (2, TARGET): (3, 0.3)})
+THREATENING = Transducer({(0, THREAT): (1, 0.0), (1, TARGET): (2, 1.0), (1, OBJECT): (2, 1.0),
+                          (0, OBJECT): (3, 0.0), (3, THREAT): (2, 1.0),
+                          (0, SPEAKER): (4, 0.0), (4, THREAT): (1, 0.0), (4, TARGET): (3, 0.0), (4, OBJECT): (3, 0.0)})
+AIMED = Transducer({(0, TARGET): (1, 0.0), (0, OBJECT): (1, 0.0), (0, INSULT): (2, 0.0),
+                    (1, INSULT): (3, 0.3), (2, TARGET): (3, 0.3), (2, OBJECT): (3, 0.3)})
 NEGATED = Transducer({(0, NEGATION): (1, 0.0), (1, INSULT): (2, -0.3), (1, THREAT): (2, -0.6)})
 REPORTED = Transducer({(0, REPORT): (1, 0.0), (1, INSULT): (2, -0.3), (1, THREAT): (2, -0.4)})
 
@@ -64,7 +70,7 @@ def compose(*machines: Transducer) -> Transducer:
         if state in final:
             continue
         final[state] = sum(m.final.get(s, 0.0) for m, s in zip(machines, state))
-        for symbol in range(6):
+        for symbol in CLASSES:
             steps = [m.step(s, symbol) for m, s in zip(machines, state)]
             following = tuple(s for s, _ in steps)
             arcs[state, symbol] = following, sum(w for _, w in steps)
@@ -117,6 +123,7 @@ class ToxicityGrammar:
         for word in WORD.findall(text):
             strength = self._insult(word)
             symbol = (INSULT if strength else THREAT if word in THREATS else TARGET if word in TARGETS
+                      else OBJECT if word in OBJECTS else SPEAKER if word in SPEAKERS
                       else NEGATION if word in NEGATIONS else REPORT if word in REPORTS else OTHER)
             state, weight = self.machine.step(state, symbol)
             insult = max(insult, strength)

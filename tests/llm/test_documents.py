@@ -244,6 +244,19 @@ def test_grammar_weighs_clauses():
     assert grammar.evidence("A bridge. The window") == (0, 0, 0)
 
 
+# The threats below are made up for the test.
+@pytest.mark.parametrize("threat", ["i will kill you", "ich werde dich töten", "ich werde sie töten", "je vais te tuer",
+                                    "je vais vous tuer", "te voy a matar"])
+def test_threats_in_each_language(threat):
+    grammar = toxicity.ToxicityGrammar({})
+    assert grammar.clause(threat) == grammar.evidence(threat.capitalize() + "!")[0] == 1
+
+
+def test_subjects_are_not_threatened():
+    grammar = toxicity.ToxicityGrammar({})
+    assert all(grammar.clause(c) == 0 for c in ["they destroy old paper", "sie schlagen einen weg vor"])
+
+
 # The labels below are made up: the word "scumbag" marks toxic texts, "###" poor ones.
 @pytest.fixture(scope="module")
 def labelled(spark):
