@@ -1,6 +1,6 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The words to take are cut into equal blocks.  Sources receive blocks by highest
+The words to take are dealt one by one.  Sources receive them by highest
 quotients (target over 1, 3, 5, ...), and so do the shards of each source.  A
 shard then fills its quota from its documents in seeded order, starting over
 when it runs out.
@@ -68,8 +68,8 @@ def apportion(parts: DataFrame, want: str, seats: Column, within: list[str], key
                  .withColumn("quota", F.col("_first") + F.col("_won")).drop("_first", "_won"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = 3.0, block: int = 16,
-        shards: int = 8, seed: int = 42) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = 3.0, shards: int = 8,
+        seed: int = 42) -> DataFrame:
     """Add to every row what the mix takes from it; no row is dropped.
 
     ``docs`` has doc_id, source and ``_size`` (words).  Added are
@@ -88,17 +88,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = 3.0
     cells = stored(rows.groupBy(*cell).agg(F.sum("_size").alias("_words")), "mix_cells")
     parts = cells.groupBy("source", "_shard").agg(F.sum("_words").alias("_part_size"))
     sources = source_targets(parts.groupBy("source").agg(F.sum("_part_size").alias("source_size")), weights, most)
-    everything = F.round(F.sum("target").over(Window.partitionBy()) / block)
+    everything = F.round(F.sum("target").over(Window.partitionBy()))
     sources = apportion(sources, "target", everything, [], ["source"])
     sources = sources.select(F.col("source").alias("_source"), F.col("source_size").alias("_source_size"),
-                             F.col("target").alias("_target"), F.col("quota").alias("_blocks"))
+                             F.col("target").alias("_target"),
+                             F.least("quota", F.floor(F.col("source_size") * F.lit(float(most)))).alias("_quota"))
     parts = parts.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    parts = apportion(parts, "_part_size", F.col("_blocks"), ["source"], ["_shard"])
-    take = F.least(F.col("quota") * block, F.floor(F.col("_part_size") * F.lit(float(most))))
+    parts = apportion(parts, "_part_size", F.col("_quota"), ["source"], ["_shard"])
     before = Window.partitionBy("source", "_shard").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     plan = (cells.withColumn("_start", F.coalesce(F.sum("_words").over(before), F.lit(0)))
-                 .join(parts.withColumn("_take", take).withColumnRenamed("source", "_source")
-                            .withColumnRenamed("_shard", "_shard2"),
+                 .join(parts.withColumnsRenamed({"quota": "_take", "source": "_source", "_shard": "_shard2"}),
                        F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_shard2")))
                  .select(F.col("source").alias("_source"), F.col("_shard").alias("_shard2"),
                          F.col("_range").alias("_range2"), "_start", "_take", "_part_size",

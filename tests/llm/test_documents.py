@@ -95,7 +95,7 @@ def test_mix_meets_targets(docs, none):
         assert r._target == pytest.approx(target[r.source])
         assert r._whole * r._size + r._part <= 3 * r._size
     assert len(got) == len(rows())
-    assert all(abs(taken[s] - target[s]) <= 8 * 16 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
     written = mixing.mixed_documents(docs)
     assert written.columns == docs.columns
     assert sum(len(lower(r.text).split()) for r in written.collect()) == sum(taken.values())
@@ -112,6 +112,17 @@ def test_mix_keeps_sources_without_words(spark, texts):
     assert mixing.mixed_documents(docs).where("source is null or source = 'bare'").count() == 0
 
 
+def test_mix_meets_targets_of_few_words(spark):
+    made = [(i, "river stone", "small") for i in range(8)] + [(8, "garden", "tiny"), (9, "paper " * 3000, "wide")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.mix(docs.withColumn("_size", mixing.word_count(mixing.F.col("text")))).collect():
+        taken[r.source] += r._whole * r._size + r._part
+        target[r.source] = r._target
+        assert r._whole * r._size + r._part <= 3 * r._size
+    assert taken == target == {"small": 48, "tiny": 3, "wide": 3017 - 51}
+
+
 def test_apportionment_is_sainte_lague(spark):
     votes = {"a": 53_000, "b": 24_000, "c": 23_000, "d": 0}
     seats = Counter()
