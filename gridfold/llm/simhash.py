@@ -50,14 +50,14 @@ def _fingerprints(shingle: int, seed: int):
 
 
 def _compare(radius: int):
-    """Links among rows ``(key, print, first)`` that arrive sorted by key.
+    """Links among rows ``(key, print)`` that arrive sorted by key.
 
     Rows alone with their key are passed over.  The others are compared in
     blocks of whole keys, and each block gives one link for each row to the
     first row it belongs with, however large the group.
     """
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((3, 0), np.int64)
+        rest = np.zeros((2, 0), np.int64)
         for batch in (*batches, None):
             if batch is None:
                 rows, rest = rest, rest[:, :0]
@@ -71,18 +71,20 @@ def _compare(radius: int):
             block = np.unique(np.searchsorted(starts, np.arange(0, rows.shape[1], BLOCK)))
             edges = [starts[b] for b in block if b < len(starts)] + [rows.shape[1]]
             for a, b in zip(edges, edges[1:]):
-                prints, at = np.unique(rows[1, a:b].view(np.uint64), return_index=True)
-                first = rows[2, a:b][at]
+                prints = np.unique(rows[1, a:b].view(np.uint64))
                 root = bitslice.groups(prints, radius)
-                linked = root != np.arange(len(root))
+                linked, prints = root != np.arange(len(root)), prints.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(first[linked]), pa.array(first[root[linked]])], ["a", "b"])
+                    [pa.array(prints[linked]), pa.array(prints[root[linked]])], ["a", "b"])
     return links
 
 
 def _grouped(docs: DataFrame, shingle: int, radius: int, seed: int) -> DataFrame:
     """Each row's doc_id, the hash of its text, its fingerprint and its component.
 
+    ``root`` is the component's smallest fingerprint, which tells components
+    apart even where doc_ids repeat; ``component_id`` is its smallest doc_id.
+
     Equal fingerprints are one node.  Two that differ in ``radius`` of 64 bits
     agree in all but ``radius`` of eight bands, so they meet under one of the
     keys made of the other bands.  A key fixes most bits, which bounds how many
@@ -94,12 +96,14 @@ def _grouped(docs: DataFrame, shingle: int, radius: int, seed: int) -> DataFrame
     masks = [sum(0xFF << 8 * band for band in kept) for kept in combinations(range(BANDS), BANDS - radius)]
     keys = F.explode(F.array(*(F.xxhash64(F.lit(i), F.col("print").bitwiseAND(
         F.lit(mask - (mask >> 63 << 64)))) for i, mask in enumerate(masks))))
-    links = (nodes.where("first is not null").select(keys.alias("key"), "print", "first")
+    links = (nodes.select(keys.alias("key"), "print")
                   .repartition("key").sortWithinPartitions("key")
                   .mapInArrow(_compare(radius), "a long, b long"))
     joined = connected_components(links, "a", "b", work_dir(docs.sparkSession, "near_duplicates", fresh=True))
-    named = stored(nodes.join(joined, F.col("first") == F.col("node"), "left")
-                        .select("print", F.coalesce("component", "first").alias("component_id")), "print_groups")
+    rooted = stored(nodes.join(joined, F.col("print") == F.col("node"), "left")
+                         .select("print", "first", F.coalesce("component", "print").alias("root")), "print_roots")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = stored(rooted.join(firsts, "root").select("print", "root", "component_id"), "print_groups")
     return prints.join(named, "print")
 
 
@@ -109,7 +113,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, seed: in
     Returns one row for each row of ``docs``: doc_id, fingerprint (16 hex
     digits) and component_id, the smallest doc_id reachable over links.  Null
     and empty texts have fingerprint zero and link like any other.  Rows without
-    a doc_id get the component of their fingerprint, null if no row has an id.
+    a doc_id get the component of their group, null if no row of it has an id.
     """
     return _grouped(docs, shingle, radius, seed).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
@@ -122,8 +126,7 @@ def distinct_documents(docs: DataFrame, shingle: int = 3, radius: int = 2, seed:
     """
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
     kept = (_grouped(docs, shingle, radius, seed)
-            .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")).alias("print"))
-            .agg(F.min(place).alias("kept"))
+            .groupBy("root").agg(F.min(place).alias("kept"))
             .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")))
     return (docs.withColumn("_text_hash", F.xxhash64("text"))
                 .join(stored(kept, "kept_documents"), F.col("doc_id").eqNullSafe(F.col("_kept_id"))

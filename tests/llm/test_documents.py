@@ -158,6 +158,14 @@ def test_fingerprints_and_groups(docs, none):
     assert simhash.distinct_documents(none).count() == 0
 
 
+def test_unrelated_texts_with_one_id_are_both_kept(spark):
+    river, market = "river stone garden window paper", "yellow silent market winter bridge"
+    made = [(1, river), (1, market), (2, river), (3, market), (None, market)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.distinct_documents(docs).collect())) == [(1, river), (1, market)]
+    assert simhash.near_duplicates(docs).where("component_id = 1").count() == len(made)
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 7])
 def test_bit_sliced_distances(radius):
     rng = np.random.default_rng(radius)
