@@ -40,7 +40,9 @@ class Encoder:
     That gives the same ids where the tokenizer never joins anything across
     white space, which a probe tells; other tokenizers get whole texts.  If it
     also ignores case and cuts words from the marks after them, those are
-    remembered apart, and plain letters skip its normalisation.
+    remembered apart, and plain letters skip its normalisation.  A word that
+    ends in a combining mark once normalised keeps its marks: the tokenizer
+    joins them.
     """
 
     def __init__(self, path: str):
@@ -60,12 +62,18 @@ class Encoder:
     def _packed(self, ids: list[int]) -> bytes:
         return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
+    def _ends_in_letter(self, stem: str) -> bool:
+        """Whether the tokenizer sees a letter or digit at the end of ``stem``."""
+        normalizer = self.tokenizer.normalizer
+        seen = stem if stem.isascii() or normalizer is None else normalizer.normalize_str(stem)
+        return seen[-1:].isalnum()
+
     def _learn(self, words: set[bytes]) -> None:
         cut = {}
         for word in words:
             text = word.decode()
             stem = text.rstrip(MARKS) if self.by_stem else text
-            if not (stem and stem[-1].isalnum()):
+            if len(stem) < len(text) and not self._ends_in_letter(stem):
                 stem = text
             lower = stem.lower() if self.by_stem and stem.isascii() else stem
             cut[word] = lower, text[len(stem):]
