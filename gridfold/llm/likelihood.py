@@ -2,14 +2,16 @@
 
 A word's probability sums over every way to cut it into pieces of an existing
 subword vocabulary, and over reading it as a whole word seen in the training
-texts.  A document's probability is the product over its words and its end,
-summed over the languages it might be written in.
+texts.  Pieces are weighed by the vocabulary's own scores and by how often they
+are expected in the training words when these scores weigh all segmentations.  A document's probability is the
+product over its words and its end, summed over the languages it might be
+written in.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +24,14 @@ from gridfold.llm.lattice import START, Lattice
 from gridfold.sources.tables import table
 
 DISCOUNT = 0.75       # taken from the count of every seen word, for the lattice to share out
-GROUP_BYTES = 8 << 20  # text scored by one task at a time, about
+PRIOR = 1000.0        # uses of pieces that the vocabulary's scores are worth
+GROUP_BYTES = 12 << 20  # text scored by one task at a time, about
+SUMS = 2 << 20        # sums of a text in a language held at once
 LN10 = np.log(10)
 
 
 def read_pieces(path: str) -> tuple[list[str], np.ndarray]:
-    """Pieces of a subword vocabulary file and starting log weights from their scores.
+    """Pieces of a subword vocabulary file and their natural log weights, 256 bytes last.
 
     Scores that only rank the pieces become weights in inverse proportion to
     the rank.  Control, byte and blank-spanning pieces are left out.
@@ -38,165 +42,187 @@ def read_pieces(path: str) -> tuple[list[str], np.ndarray]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     rows = [(piece, score) for piece, score in rows if START not in piece[1:]]
     ranks = np.argsort(np.argsort([-score for _, score in rows], kind="stable"), kind="stable")
-    return [piece for piece, _ in rows], -np.log(ranks + 10.0)
+    weights = np.concatenate([-np.log(ranks + 10.0), np.full(256, -np.log(len(rows)) - 3)])
+    return [piece for piece, _ in rows], weights - np.log(np.exp(weights).sum())
 
 
-class _Groups:
-    """Work on documents of one group at a time, each group's texts in one task.
+def adapted_weights(words: DataFrame, lattice, weights: np.ndarray) -> np.ndarray:
+    """Log weights from the vocabulary's scores and the expected uses of each piece in distinct ``words``."""
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(weights))
+        for batch in batches:
+            spelled = [w.decode("utf-8", "replace") for w in batch["word"].to_pylist()]
+            total += lattice.value.expected_counts(spelled, np.ones(len(spelled)), weights)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["piece", "uses"])
 
-    A group's words are numbered in byte order, so its texts and the scores of
-    its words can be sent to a task apart and meet there by place.
-    """
+    total = PRIOR * np.exp(weights)
+    uses = words.select("word").mapInArrow(expect, "piece long, uses double")
+    for row in uses.groupBy("piece").agg(F.sum("uses").alias("uses")).collect():  # as many as there are pieces
+        total[row.piece] += row.uses
+    return np.log(total / total.sum())
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each group's words with their counts in the training texts of each language.
 
-    def __init__(self, models: int):
-        self.models = models
-
-    @staticmethod
-    def words(docs: pa.Table) -> tuple[list[list[bytes]], list[bytes]]:
-        texts = [(t or b"").lower().split() for t in docs["text"].to_pylist()]
-        return texts, sorted(set().union(*texts))
-
-    def count(self, docs: pa.Table) -> pa.Table:
-        """The group's words with their counts in the training texts of each model."""
-        texts, words = self.words(docs)
-        columns = []
-        for model in range(self.models):
-            seen = Counter()
-            for text, own in zip(texts, docs["model"].to_pylist()):
-                if own == model:
-                    seen.update(text)
-            columns.append(pa.array(np.fromiter(map(seen.__getitem__, words), np.int64, len(words))))
-        group = docs["group"][0].as_py() if len(docs) else 0
-        return pa.table([pa.array(np.full(len(words), group)), pa.array(np.arange(len(words))),
-                         pa.array(words, pa.binary()), *columns],
-                        names=["group", "place", "word", *(f"n{k}" for k in range(self.models))])
-
-    def score(self, known: dict):
-        """A function that scores a group's texts from the scores of its words."""
-        def run(docs: pa.Table, scores: pa.Table) -> pa.Table:
-            texts, words = self.words(docs)
-            order = np.argsort(scores["place"].to_numpy())
-            count = scores["count"].to_numpy()[order]
-            logs = np.stack([scores[f"s{k}"].to_numpy()[order] for k in range(self.models)])
-            base = np.log10((count + 0.5) / known["base_total"])
-            place, rows = dict(zip(words, range(len(words)))), []
-            for text in texts:
-                at = np.fromiter(map(place.__getitem__, text), np.int64, len(text))
-                whole = known["start"] + logs[:, at].sum(axis=1)
-                top = whole.max()
-                rows.append((len(text) + 1, int((count[at] > 0).sum()) + known["end_known"],
-                             float(base[at].sum()) + known["base_end"],
-                             float(top + np.log(np.exp(whole - top).sum())) / LN10))
-            columns = list(zip(*rows)) or [[]] * 4
-            return pa.table([docs["doc_id"], docs["held_out"], pa.array(columns[0], pa.int64()),
-                             pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
-                             pa.array(columns[3], pa.float64())],
-                            names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-        return run
-
-
-def _fitted(vocabulary: DataFrame, lattice, start: np.ndarray, models: int, rounds: int) -> np.ndarray:
-    """Piece weights of each model: expected uses over all distinct training words, a few times over."""
-    context = vocabulary.sparkSession.sparkContext
-    weights = np.concatenate([start, np.full(256, start.min() - 3)])
-    weights = np.tile(weights - np.log(np.exp(weights).sum()), (models, 1))
-    for _ in range(rounds):
-        sent = context.broadcast(weights)
-
-        def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(sent.value.shape)
-            for batch in batches:
-                words = [w.decode("utf-8", "replace") for w in batch["word"].to_pylist()]
-                for k in range(models):
-                    own = np.flatnonzero(batch[f"n{k}"].to_numpy())
-                    totals[k] += lattice.value.expected_counts([words[i] for i in own], np.ones(len(own)),
-                                                               sent.value[k])
-            model, piece = np.nonzero(totals)
-            yield pa.record_batch([pa.array(model), pa.array(piece), pa.array(totals[model, piece])],
-                                  names=["model", "piece", "uses"])
-
-        totals = np.full(weights.shape, 0.01)  # every piece stays possible
-        uses = vocabulary.mapInArrow(expect, "model long, piece long, uses double")
-        for row in uses.groupBy("model", "piece").agg(F.sum("uses").alias("uses")).toLocalIterator():
-            totals[row.model, row.piece] += row.uses  # as many rows as models have pieces
-        weights = np.log(totals / totals.sum(axis=1, keepdims=True))
-    return weights
-
-
-def document_likelihood(docs: DataFrame, held_out: Column, pieces: str | None = None,
-                        languages: int = 15, rounds: int = 2) -> DataFrame:
+    Held-out texts count for language -1.  ``lead`` marks one row of each word.
+    """
+    groups = defaultdict(lambda: defaultdict(Counter))
+    for batch in batches:
+        for group, lang, text in zip(*(batch[c].to_pylist() for c in ("group", "lang", "text"))):
+            groups[group][lang].update((text or b"").lower().split())
+    while groups:
+        group, langs = groups.popitem()
+        known = set()
+        for lang, seen in langs.items():
+            words = list(seen)
+            lead = [w not in known for w in words]
+            known.update(words)
+            columns = [pa.array(np.full(len(words), group)), pa.array(np.full(len(words), lang, np.int32)),
+                       pa.array(words, pa.binary()), pa.array(np.fromiter(seen.values(), np.int64, len(words))),
+                       pa.array(lead, pa.bool_())]
+            whole = pa.record_batch(columns, names=["group", "lang", "word", "n", "lead"])
+            yield from (whole.slice(at, 50_000) for at in range(0, len(whole), 50_000))
+
+
+class _Mixture:
+    """Scores of texts from the counts and spellings of their words, over all languages."""
+
+    def __init__(self, texts: np.ndarray, words: np.ndarray, distinct: np.ndarray):
+        tokens = words + texts
+        self.languages, self.tokens, self.total = len(texts), tokens, int(tokens.sum())
+        self.end = (texts.sum() + 0.5, int(texts.sum() > 0))
+        self.start = np.log((texts + 0.5) / (texts + 0.5).sum()) + np.log((texts + 0.5) / (tokens + 1))
+        self.shared = np.log((DISCOUNT * distinct + 0.5) / (tokens + 1))
+
+    def learn(self, spelled: np.ndarray, sizes: np.ndarray, seen: np.ndarray, known: float) -> None:
+        """Take in a group's words: log probability of the spelling, and counts in the languages that have it.
+
+        ``seen`` holds ``sizes`` entries for each word, count times languages plus language.
+        """
+        n, self.lang = np.divmod(seen, self.languages)
+        self.ends = np.cumsum(sizes)
+        self.sizes, self.spelled = sizes, spelled.astype(np.float64)
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        whole = np.log((n - DISCOUNT) / (self.tokens[self.lang] + 1))
+        self.gain = np.logaddexp(0, whole - self.shared[self.lang] - self.spelled[word])
+        count = np.bincount(word, n, len(sizes))
+        base_total = self.total + 0.5 * (known + 1)
+        self.seen, self.base = count > 0, np.log10((count + 0.5) / base_total)
+        self.base_end = np.log10(self.end[0] / base_total)
+
+    def score(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Known tokens, base score and log10 probability of texts whose ``words`` follow one another."""
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        known = np.bincount(text, self.seen[words], len(lengths)).astype(np.int64) + self.end[1]
+        base = np.bincount(text, self.base[words], len(lengths)) + self.base_end
+        sizes = self.sizes[words]
+        at = np.arange(sizes.sum()) + np.repeat(self.ends[words] - np.cumsum(sizes), sizes)
+        cell = np.repeat(text, sizes) * self.languages + self.lang[at]
+        gains = np.bincount(cell, self.gain[at], len(lengths) * self.languages).reshape(-1, self.languages)
+        whole = self.start + lengths[:, None] * self.shared + gains
+        top = whole.max(axis=1)
+        spelled = np.bincount(text, self.spelled[words], len(lengths))
+        return known, base, (spelled + top + np.log(np.exp(whole - top[:, None]).sum(axis=1))) / LN10
+
+
+def document_likelihood(docs: DataFrame, held_out: Column, pieces: str | None = None) -> DataFrame:
     """log10 probability of every text, learned from the rows that are not ``held_out``.
 
     ``docs`` has doc_id, text and lang.  A-Z are lower-cased, words lie between
     ASCII white space, and every text ends with a token of its own.  Returned
     are doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (of single words with half a count added to each)
-    and score.  A null text counts as empty: just its end.
+    and score.  A null text counts as empty: just its end.  Repeated rows are
+    texts of their own; an empty table gives no rows.
 
-    There is one model for each of the most frequent ``languages`` and one for
-    all other training texts.  No column but the text plays a part in a score.
+    There is one model for each value of lang among the training texts, null
+    included.  No column but the text plays a part in a score.
 
     Texts are dealt into groups of limited size.  The words of all groups are
-    counted together, each distinct word is scored once, and every group gets
-    the scores of its own words back, so no task needs the whole vocabulary.
+    counted together, each distinct word is spelled once, and every group gets
+    what is known of its own words back, so no task needs the whole vocabulary.
     """
     spark = docs.sparkSession
-    folder = os.environ.get("TOKENIZER_DIR", "")
-    names, start = read_pieces(pieces or os.path.join(folder, "piece_bpe_32k.model"))
-    train = docs.where(~held_out)
-    sizes = {r.lang: r.n for r in train.groupBy("lang").agg(F.count("*").alias("n"))
-             .orderBy(F.desc("n"), "lang").limit(languages + 1).collect()}
-    own = [lang for lang in sizes if lang is not None][:languages]
-    total, n_train, size = docs.agg(F.count("*"), F.count(F.when(~held_out, 1)),
-                                    F.sum(F.octet_length("text"))).first()
-    rest = n_train > sum(sizes[lang] for lang in own) or not own
-    models = len(own) + rest
-    model = F.lit(len(own))
-    for k, lang in enumerate(own):
-        model = F.when(F.col("lang") == F.lit(lang), k).otherwise(model)
-    groups = -(-(size or 0) // GROUP_BYTES) + 1
-    dealt = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"),
-                        F.when(held_out, -1).otherwise(model).alias("model"),
+    names, weights = read_pieces(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # one small row for each language
+    langs = docs.where(~held_out).groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").collect()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups, languages = size // GROUP_BYTES + 1, max(1, len(langs))
+    codes = spark.createDataFrame([(r.lang, k) for k, r in enumerate(langs)],
+                                  f"name {docs.schema['lang'].dataType.simpleString()}, code int")
+    coded = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"), "lang",
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
-    work, counts = _Groups(models), [f"n{k}" for k in range(models)]
-    placed = stored(dealt.groupBy("group").applyInArrow(
-        lambda texts: work.count(texts), "group long, place long, word binary, " + ", ".join(f"{c} long" for c in counts)), "group_words")
-    vocabulary = stored(placed.groupBy("word").agg(*(F.sum(c).alias(c) for c in counts)), "vocabulary")
-
-    seen = sum(F.col(c) for c in counts)
-    sums = vocabulary.agg(F.count(F.when(seen > 0, 1)), *(F.sum(c) for c in counts),
-                          *(F.count(F.when(F.col(c) > 0, 1)) for c in counts)).first()
-    words, distinct = (np.array([x or 0 for x in part], float) for part in (sums[1:models + 1], sums[models + 1:]))
-    texts = np.array([*(sizes[lang] for lang in own), *[n_train - sum(sizes[lang] for lang in own)] * rest], float)
-    tokens = words + texts
-    n, v = int(tokens.sum()), sums[0] + (n_train > 0)
-    base_total = n + 0.5 * (v + 1)
+    coded = coded.join(F.broadcast(codes), F.col("lang").eqNullSafe(F.col("name")), "left").select(
+        "group", "text", F.when(F.col("held_out"), -1).otherwise(F.col("code")).alias("lang"))
+    placed = stored(coded.repartitionById(groups, F.col("group").cast("int")).mapInArrow(
+        _count, "group long, lang int, word binary, n long, lead boolean"), "group_words")
 
     lattice = spark.sparkContext.broadcast(Lattice(names))
-    weights = spark.sparkContext.broadcast(_fitted(vocabulary.where(seen > 0), lattice, start, models, rounds))
-    shared = np.log((DISCOUNT * distinct + 0.5) / (tokens + 1))
+
+    parts = max(groups, spark.sparkContext.defaultParallelism)
+    entry = F.when(F.col("lang") >= 0, F.col("n") * languages + F.col("lang"))
+    counted = (placed.repartition(parts, "word").groupBy("word", "lang").agg(F.sum("n").alias("n"))
+               .groupBy("word").agg(F.collect_list(entry).alias("seen")))
+    vocabulary = stored(counted, "vocabulary")
+    sums = np.zeros((3, languages))
+    sums[0, :len(langs)] = [r.n for r in langs]
+    each = vocabulary.select(F.explode("seen").alias("seen")).groupBy((F.col("seen") % languages).alias("lang"))
+    for r in each.agg(F.sum(F.floor(F.col("seen") / languages)).alias("n"), F.count("*").alias("words")).collect():
+        sums[1:, r.lang] = r.n, r.words
+    mixture = _Mixture(*sums)
+    trained = vocabulary.where(F.size("seen") > 0)
+    known = trained.count() + mixture.end[1]
+    adapted = adapted_weights(trained, lattice, weights)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [w.decode("utf-8", "replace") for w in batch["word"].to_pylist()]
+            spelled = lattice.value.log_probability(words, adapted[None])[0].astype(np.float32)
+            yield pa.record_batch([batch["word"], batch["seen"], pa.array(spelled)], names=["word", "seen", "spelled"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, place, parts = None, {}, []
         for batch in batches:
-            spelled = lattice.value.log_probability(
-                [w.decode("utf-8", "replace") for w in batch["word"].to_pylist()], weights.value)
-            n = np.stack([batch[c].to_numpy() for c in counts])
-            with np.errstate(divide="ignore"):
-                whole = np.log(np.maximum(n - DISCOUNT, 0) / (tokens + 1)[:, None])
-            logs = np.logaddexp(whole, shared[:, None] + spelled)
-            yield pa.record_batch([batch["word"], pa.array(n.sum(axis=0)), *map(pa.array, logs)],
-                                  names=["word", "count", *(f"s{k}" for k in range(models))])
-
-    scored = vocabulary.mapInArrow(score, "word binary, count long, " + ", ".join(f"s{k} double" for k in range(models)))
-    returned = placed.select("group", "place", "word").join(scored, "word").drop("word")
-    known = {"base_total": base_total, "base_end": float(np.log10((n_train + 0.5) / base_total)),
-             "end_known": int(n_train > 0),
-             "start": np.log((texts + 0.5) / (texts + 0.5).sum()) + np.log((texts + 0.5) / (tokens + 1))}
-    return (dealt.groupBy("group").cogroup(returned.groupBy("group")).applyInArrow(
-                work.score(known), "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                   "base_score double, score double")
-                 .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
-                         "base_score", "score"))
+            owner = batch["group"].to_numpy()
+            words = batch["word"].is_valid().to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(np.diff(2 * owner - words)) + 1).tolist(), len(owner)]
+            for a, b in zip(edges, edges[1:]):
+                if a == b:
+                    continue
+                rows = batch.slice(a, b - a)
+                if owner[a] != group:
+                    group, place, parts = owner[a], {}, []
+                if words[a]:
+                    place.update(zip(rows["word"].to_pylist(), range(len(place), len(place) + len(rows))))
+                    parts.append((rows["spelled"].to_numpy(), rows["seen"].value_lengths().to_numpy(),
+                                  rows["seen"].flatten().to_numpy()))
+                    continue
+                if parts or not place:
+                    mixture.learn(*(np.concatenate(p) for p in zip(*parts)) if parts else np.zeros((3, 0), int), known)
+                    parts = []
+                step = max(1, SUMS // languages)
+                for at in range(0, len(rows), step):
+                    part = rows.slice(at, step)
+                    texts = [(t or b"").lower().split() for t in part["text"].to_pylist()]
+                    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+                    at = np.fromiter((place[w] for t in texts for w in t), np.int64, int(lengths.sum()))
+                    yield pa.record_batch([part["doc_id"], part["held_out"], pa.array(lengths + 1),
+                                           *map(pa.array, mixture.score(at, lengths))],
+                                          names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    returned = placed.where("lead").select("group", "word").join(
+        vocabulary.mapInArrow(spell, "word binary, seen array<long>, spelled float"), "word")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"),
+                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
+    scored = (returned.unionByName(texts, allowMissingColumns=True)
+              .repartitionById(groups, F.col("group").cast("int"))
+              .sortWithinPartitions("group", F.col("word").isNull())
+              .mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
+                                 "n_tokens long, n_known long, base_score double, score double"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
+                         F.lit(mixture.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_documents(spark: SparkSession, base: str) -> DataFrame:

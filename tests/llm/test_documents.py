@@ -220,20 +220,43 @@ def test_encoder_equals_the_tokenizer(name):
         assert np.frombuffer(encoder.encode(text.encode()), encoder.dtype).tolist() == want
 
 
-def test_likelihood_sums_all_segmentations(docs, none):
+def test_likelihood_equals_plain_computation(docs, none):
+    """Word by word in plain Python, with the spelling's probability from the lattice."""
     held = likelihood.id_bucket(likelihood.F.col("doc_id"), 5) == 1
-    got = likelihood.document_likelihood(docs, held, rounds=1).collect()
-    seen = Counter()
-    for r in rows():
-        if zlib.crc32(("" if r[0] is None else str(r[0])).encode()) % 5 != 1:
-            seen.update([*lower(r[1]).split(), None])
-    total = sum(seen.values())
-    base = {r[0]: sum(np.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1)))
-                      for w in [*lower(r[1]).split(), None]) for r in rows()}
-    assert len(got) == len(rows())
-    for r in got:
-        assert r.train_tokens == total and r.base_score == pytest.approx(base[r.doc_id])
-        assert np.isfinite(r.score) and r.score < 0
+    got = likelihood.document_likelihood(docs.withColumn("word", likelihood.F.lit("x")), held).collect()
+    texts, seen = Counter(), defaultdict(Counter)
+    train = [r for r in rows() if zlib.crc32(("" if r[0] is None else str(r[0])).encode()) % 5 != 1]
+    for r in train:
+        texts[r[2]] += 1
+        seen[r[2]].update(lower(r[1]).split())
+    everything = sum(seen.values(), Counter())
+    total, known = everything.total() + len(train), len(everything) + 1
+    names, start = likelihood.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    lattice = likelihood.Lattice(names)
+    spelled = [w.decode() for w in everything]
+    uses = lattice.expected_counts(spelled, np.ones(len(spelled)), start) + likelihood.PRIOR * np.exp(start)
+    weights = np.log(uses / uses.sum())
+
+    def expected(text):
+        words = lower(text).split()
+        base = sum(np.log10((everything[w] + 0.5) / (total + 0.5 * (known + 1))) for w in words)
+        base += np.log10((len(train) + 0.5) / (total + 0.5 * (known + 1)))
+        own = dict(zip(set(words), lattice.log_probability([w.decode() for w in set(words)], weights[None])[0]))
+        parts = []
+        for lang, counts in seen.items():
+            tokens = counts.total() + texts[lang]
+            share = (likelihood.DISCOUNT * len(counts) + 0.5) / (tokens + 1)
+            score = np.log((texts[lang] + 0.5) / (len(train) + 0.5 * len(texts)) * (texts[lang] + 0.5) / (tokens + 1))
+            for w in words:
+                whole = max(counts[w] - likelihood.DISCOUNT, 0) / (tokens + 1)
+                score += np.logaddexp(np.log(whole) if whole else -np.inf, np.log(share) + own[w])
+            parts.append(score)
+        return len(words) + 1, sum(w in everything for w in words) + 1, base, np.logaddexp.reduce(parts) / np.log(10)
+
+    want = sorted((r[0] or -1, *expected(r[1])) for r in rows())
+    assert sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in got) == [
+        pytest.approx(w, rel=1e-5) for w in want]
+    assert {r.train_tokens for r in got} == {total}
     assert likelihood.document_likelihood(none, held).count() == 0
 
 
@@ -317,3 +340,14 @@ def test_languages(spark, none):
     assert all(got[i][1].lang_pred == "und" and got[i][1].score == 0 for i in (500, 501, 502))
     assert all(lang == p.lang_pred and 0 < p.score <= 1 for i, (lang, p) in got.items() if i < 500)
     assert language.predict_languages(none, none).count() == 0
+
+
+def test_token_ids_equal_the_tokenizers(spark):
+    """Random strings with letters that normalisation splits, marks, other scripts and rare white space."""
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = list("abzAZ019'.,;:!?|#$%&*- \n\t\r\x0b\x0c\x1c\x85\xa0\u3000İßéŁςǅﬁ²½Ⅷ漢가")
+    letters += list("आवाज़\u095bबা\u09dcড়") + ["\u0301", "\u0307", "\u200d", "'s", "<|", "|>", "</w>"]
+    rng = random.Random(2)
+    for text in ("DİZİ.", "आवाज़.", "বাড়,", *("".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20_000))):
+        got = np.frombuffer(encoder.encode(text.encode()), encoder.dtype).tolist()
+        assert got == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
