@@ -134,8 +134,8 @@ def ring_crossings(ring: Column, lat: Column, lon: Column) -> Column:
 
 def in_polygon(rings: Column, lat: Column, lon: Column) -> Column:
     """Even-odd containment: inside the first ring and outside all others."""
-    outer = F.element_at(rings, 1)
+    outer = F.try_element_at(rings, F.lit(1))  # a polygon without rings contains nothing
     inside_outer = (ring_crossings(outer, lat, lon) % 2) == 1
-    holes = F.slice(rings, F.lit(2), F.size(rings))
+    holes = F.slice(rings, F.lit(2), F.greatest(F.size(rings), F.lit(1)))
     in_hole = F.exists(holes, lambda r: (ring_crossings(r, lat, lon) % 2) == 1)
     return inside_outer & ~in_hole

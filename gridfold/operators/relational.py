@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfold.functions.text import code, label
+from gridfold.functions.text import code, empty_to_null, label
 
 
 def site_keys(registry: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -67,12 +67,24 @@ def filter_by_keys(df: DataFrame, keys: DataFrame, on: Column, key_col: Column,
     return d.join(k, on="__k", how=how).drop("__k")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, parts: int = 16) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, parts: int = 16, how: str = "inner") -> DataFrame:
     """Join ``summary``, which has few rows for each ``key``, to rows of which one key may hold a large share.
 
     The rows of a key are dealt over ``parts`` by a hash of their values, and
-    each part meets its own copy of the summary.
+    each part meets its own copy of the summary.  ``how`` may be any join that
+    keeps no summary row of its own: inner, left, left_semi or left_anti.
     """
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
     copies = summary.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return rows.withColumn("__part", part).join(copies, [key, "__part"]).drop("__part")
+    return rows.withColumn("__part", part).join(copies, [key, "__part"], how).drop("__part")
+
+
+def first_sites(registry: DataFrame) -> DataFrame:
+    """One registered site for each normalised code, the one with the smallest site_id.
+
+    Columns: __code, site_id, region and category (null if empty), lat and lon.
+    """
+    site = F.struct("site_id", empty_to_null(code("region_code")).alias("region"),
+                    label("category").alias("category"), "lat", "lon")
+    return (registry.where(F.col("site_code").isNotNull()).groupBy(code("site_code").alias("__code"))
+                    .agg(F.min(site).alias("__site")).select("__code", "__site.*"))

@@ -11,15 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_digest(df: DataFrame) -> Column:
+    """Digest of all columns of a row; null equals null and NaN equals NaN."""
+    parts = [(F.col(n) + F.lit(0.0) if t in ("double", "float") else F.col(n)).cast("string") for n, t in df.dtypes]
+    return F.sha2(F.to_json(F.array(*parts)), 256)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows once (null equals null, NaN equals NaN).
 
     Rows are grouped by a digest of all their columns, taken in the scan, so
     only the columns that a query goes on to use are shuffled.
     """
-    parts = [(F.col(n) + F.lit(0.0) if t in ("double", "float") else F.col(n)).cast("string") for n, t in df.dtypes]
-    digest = F.sha2(F.to_json(F.array(*parts)), 256)
-    return df.withColumn("__digest", digest).dropDuplicates(["__digest"]).drop("__digest")
+    return df.withColumn("__digest", row_digest(df)).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def version_order(df: DataFrame, key: list[str], first: list[str]) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfold.functions import parse
-from gridfold.functions.text import squish, trim_ws
+from gridfold.functions.text import empty_to_null, squish, trim_ws
+from gridfold.operators.ordered import running_totals
 
 SHEET = ["book_id", "tab"]
 ADDRESS = ["book_id", "tab", "row_no", "col_no"]
@@ -147,3 +148,37 @@ def bool_from_cell(kind: Column, value: Column) -> Column:
 
 def normalised_text(c: Column | str) -> Column:
     return F.lower(squish(c))
+
+
+def cell_writes(sheet: DataFrame, target: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The cell writes that make a published ``sheet`` show ``target``, and no others.
+
+    ``sheet`` has row_no and ``columns``, ``target`` has ``columns``; rows
+    correspond by ``key``, a whole number.  A row keeps its place.  One that is
+    gone becomes blank and its place stays free; new ones follow below the last
+    row in the order of ``key``, without gaps.  Returned are row_no, col_no and
+    the new content as text or number, both null for a cell to clear.  Null,
+    NaN and empty text are blank cells.
+
+    Places of new rows are counted within ranges of the key and added up over
+    the ranges, so no task sorts them all.
+    """
+    def content(side: str, column: str) -> tuple[Column, Column]:
+        value = F.col(f"{side}.{column}")
+        if dict(target.dtypes)[column] == "string":
+            return empty_to_null(value), F.lit(None).cast("double")
+        return F.lit(None).cast("string"), F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+
+    rows = sheet.where(F.col(key).isNotNull()).select(key, "row_no", F.struct(*columns).alias("old"))
+    joined = rows.join(target.select(key, F.struct(*columns).alias("new")), key, "full")
+    last = F.coalesce(sheet.select(F.max("row_no")).scalar(), F.lit(1))  # row 1 holds the headers
+    new = running_totals(joined.where("row_no is null"), [], None, {"place": F.lit(1)}, order=[F.col(key)],
+                         bucket_of=F.floor(F.col(key) / 65_536))
+    placed = joined.where("row_no is not null").unionByName(
+        new.withColumn("row_no", (last + F.col("place")).cast("int")).drop("place"))
+    cells = []
+    for n, column in enumerate(columns, 1):
+        (old_text, old_number), (text, number) = content("old", column), content("new", column)
+        same = old_text.eqNullSafe(text) & old_number.eqNullSafe(number)
+        cells.append(F.when(~same, F.struct(F.lit(n).alias("col_no"), text.alias("text"), number.alias("number"))))
+    return placed.select("row_no", F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("row_no", "cell.*")

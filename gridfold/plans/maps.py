@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.functions import geo, parse
-from gridfold.functions.text import code
+from gridfold.functions.text import code, person_name
 from gridfold.operators import geo as geo_ops
 from gridfold.operators.graph import connected_components
-from gridfold.operators.relational import join_summary
-from gridfold.plans.common import month_of, registry, visits
+from gridfold.operators.relational import first_sites, join_summary
+from gridfold.operators.rows import latest_per_key
+from gridfold.plans.common import month_of, registry, score_col, visits
 from gridfold.session import work_dir
-from gridfold.sources.tables import table
+from gridfold.sources.tables import VISIT_COLUMNS, table
 
 
 def clean_visit_coordinates(spark: SparkSession, base: str) -> DataFrame:
@@ -171,6 +172,66 @@ def zone_choropleth_classes(spark: SparkSession, base: str) -> DataFrame:
     return per_zone.select("zone_id", "n_rows", (F.lit(1) + below).cast("int").alias("class"))
 
 
+def equal_interval_class(value: Column, low: Column, high: Column, classes: int) -> Column:
+    """Class 1 to ``classes`` of equal width from ``low`` to ``high``; 1 if these are equal, null for null.
+
+    Each class includes its lower end, the last one both.
+    """
+    width = (high - low) / classes
+    above = sum((F.when(value >= low + width * i, 1).otherwise(0) for i in range(1, classes)), F.lit(0))
+    return F.when(value.isNotNull(), F.when(low == high, 1).otherwise(1 + above)).cast("int")
+
+
+def zone_score_map_layer(spark: SparkSession, base: str, classes: int = 6) -> DataFrame:
+    """Every zone as a GeoJSON feature with its mean visit score and a colour class.
+
+    A report counts for the zone in which its site lies.  Sites are placed in
+    zones before reports are joined, so no polygon test sees a report.  A
+    zone's rings are closed in the feature.
+    """
+    sites = first_sites(registry(spark, base)).where(geo.valid_point("lat", "lon"))
+    zones = zone_polygons(spark, base)
+    placed = (geo_ops.assign_areas(sites.select("__code", "lat", "lon"), zones.select("zone_id", "rings"),
+                                   "lat", "lon", "zone_id")
+              .groupBy("__code").agg(F.min("zone_id").alias("zone_id")))
+    scored = visits(spark, base, unique=True).select(code("site_code").alias("__code"), score_col().alias("score"))
+    scores = (join_summary(scored.where("score is not null"), placed, "__code").groupBy("zone_id")
+              .agg(F.count("*").alias("n_scores"), F.avg("score").alias("mean_score")))
+    means = scores.agg(F.min("mean_score").alias("low"), F.max("mean_score").alias("high"))
+    low, high = means.select("low").scalar(), means.select("high").scalar()
+    found = (zones.join(scores, "zone_id", "left")
+                  .withColumn("class", equal_interval_class(F.col("mean_score"), low, high, classes)))
+    corners = F.transform("rings", lambda ring: F.transform(ring, lambda p: F.array(p["lon"], p["lat"])))
+    feature = F.struct(F.lit("Feature").alias("type"),
+                       F.struct(F.lit("Polygon").alias("type"), corners.alias("coordinates")).alias("geometry"),
+                       F.struct("zone_id", "zone_name", "class").alias("properties"))
+    return found.select("zone_id", F.coalesce("n_scores", F.lit(0)).alias("n_scores"), "mean_score", "class",
+                        F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
+
+
+def inspector_day_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Each inspector's reported locations of a day, joined in time order, with their number and length.
+
+    Of every report the latest version counts.  Only the columns up to the
+    location decide which version that is for the values used here, so notes
+    and other long texts are not read.
+    """
+    columns = VISIT_COLUMNS[:VISIT_COLUMNS.index("location") + 1]
+    latest = latest_per_key(visits(spark, base).select(*columns), ["report_id"], ["ingested_at"])
+    stops = (latest.select("report_id", "submitted_at", person_name("inspector", "lower").alias("inspector"),
+                           parse.location("location").alias("at"))
+                   .where("inspector is not null and at.flag = 'ok'"))
+    stop = F.struct("submitted_at", "report_id", F.col("at.lon").alias("lon"), F.col("at.lat").alias("lat"))
+    days = stops.groupBy("inspector", F.to_date("submitted_at").alias("day")).agg(
+        F.sort_array(F.collect_list(stop)).alias("stops"))
+    path = F.transform("stops", lambda s: F.struct(s["lon"].alias("lon"), s["lat"].alias("lat")))
+    legs = F.zip_with(F.slice("path", F.lit(1), F.size("path") - 1), F.slice("path", F.lit(2), F.size("path")),
+                      lambda a, b: geo.haversine_km(a["lat"], a["lon"], b["lat"], b["lon"]))
+    return (days.withColumn("path", path)
+                .select("inspector", "day", F.size("path").cast("long").alias("n_stops"),
+                        F.aggregate(legs, F.lit(0.0), lambda km, leg: km + leg).alias("km"), "path"))
+
+
 def sites_to_geojson(spark: SparkSession, base: str) -> DataFrame:
     s = valid_sites(spark, base)
     props = F.struct("site_id", "site_code", "site_name", "category")
@@ -189,7 +250,7 @@ def zones_from_geojson(spark: SparkSession, base: str) -> DataFrame:
         F.aggregate("rings", F.lit(0), lambda a, r: a + F.size(r)).alias("n_points"),
         F.exists(F.arrays_zip("__raw", "rings"),
                  lambda p: F.size(p["__raw"]) != F.size(p["rings"])).alias("closed_fixed"),
-        (geo_ops.signed_area(F.element_at("rings", 1)) < 0).alias("clockwise"))
+        (geo_ops.signed_area(F.try_element_at("rings", F.lit(1))) < 0).alias("clockwise"))
 
 
 def duplicate_site_groups(spark: SparkSession, base: str, km: float = 0.05,

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.functions.text import trim_ws
+from gridfold.operators.ordered import running_totals
+from gridfold.operators.sheets import cell_writes
 from gridfold.plans.common import registry
 from gridfold.session import work_dir
 from gridfold.sources.tables import REGISTRY_COLUMNS, table, write_table
 
 VALID_OPS = ["upsert", "delete"]
+SHEET_COLUMNS = ["site_id", "site_code", "site_name", "category", "region_code", "lat", "lon"]
 
 
 def normalised_changes(changes: DataFrame) -> DataFrame:
@@ -97,3 +100,16 @@ def stack_site_sources(spark: SparkSession, base: str) -> DataFrame:
               .unionByName(added.withColumn("origin", F.lit("changes")), allowMissingColumns=True))
     return out.select("origin", "site_id", "site_code", "site_name", "lat", "lon",
                       "updated_at", "change_seq", "changed_at")
+
+
+def push_registry_to_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """Cell writes that bring the published site sheet up to date with the change log.
+
+    The sheet shows the registry by ascending site_id below a header row.
+    """
+    sites = registry(spark, base)
+    sheet = running_totals(sites.select(*SHEET_COLUMNS), [], None, {"place": F.lit(1)}, order=[F.col("site_id")],
+                           bucket_of=F.floor(F.col("site_id") / 65_536))
+    sheet = sheet.withColumn("row_no", (F.col("place") + 1).cast("int"))
+    target = apply_row_changes(sites, table(spark, base, "registry_changes"))
+    return cell_writes(sheet, target.select(*SHEET_COLUMNS), "site_id", SHEET_COLUMNS)
