@@ -1,53 +1,104 @@
-"""Versioned stored tables that streaming micro-batches merge into.
-
-Each micro-batch writes a complete new version ``v=<batch id>`` of the
-table and then a commit marker.  A batch replayed after a failure reads the
-last committed version before its own id and rewrites the same version, so
-replays give the same table (no loss, no double merge); readers only see
-committed versions.  Folders live on shared storage and are handled through
-the Hadoop file system API from the Spark driver.
+"""Stored tables that streaming micro-batches merge into.
+
+A table is split into parts.  A micro-batch rewrites only the parts that its
+rows belong to, under ``v=<batch id>``, and then names the folder that holds
+each part in a manifest.  Readers see what the last manifest names.  A batch
+replayed after a failure starts from the last manifest before its own and
+writes the same version again, so nothing is lost or merged twice.
+
+Folders lie on shared storage and are handled through the Hadoop file system
+API.  Parts that no later batch can need are removed by the run that wrote
+them; older runs' leftovers stay for whoever looks after the storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+PARTS = 16
+
+
+class StoredTable:
+    """A table in ``folder`` whose rows are split by the whole number ``part``, modulo ``parts``."""
 
-MARKER = "_COMMITTED"
+    def __init__(self, spark: SparkSession, folder: str, part: Column | None = None, parts: int = PARTS):
+        self.spark, self.folder, self.parts = spark, folder.rstrip("/"), parts
+        self.part = None if part is None else F.pmod(part, F.lit(parts)).cast("int")
+        self.path = spark._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.written = set()  # folders of this run
 
+    def _names(self, folder: str) -> list[str]:
+        path = self.path(folder)
+        return [s.getPath().getName() for s in self.fs.listStatus(path)] if self.fs.exists(path) else []
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
+    def versions(self) -> list[int]:
+        return sorted(int(name[:-5]) for name in self._names(f"{self.folder}/_manifests") if name.endswith(".json"))
 
+    def manifest(self, before: int | None = None) -> dict | None:
+        """Schema and folder of each part, of the last version or the last below ``before``."""
+        found = [v for v in self.versions() if before is None or v < before]
+        if not found:
+            return None
+        text = self.spark.read.text(f"{self.folder}/_manifests/{found[-1]:012d}.json", wholetext=True)
+        return json.loads(text.first()[0])
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, root, jvm = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
-            out.append(int(name[2:]))
-    return sorted(out)
+    def rows(self, manifest: dict, only: set[int] | None = None) -> DataFrame:
+        """Rows of the parts in ``only``, or of all."""
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [path for part, path in manifest["parts"].items() if only is None or int(part) in only]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
 
+    def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              start: DataFrame) -> None:
+        """Store ``combine(present rows, rows)`` for the parts that ``rows`` belong to.
 
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={version:012d}"
+        ``rows`` has the columns that ``part`` needs.  The table begins as ``start``.
+        """
+        before = self.manifest(before=version)
+        known = before["parts"] if before else {}
+        touched = set(range(self.parts))
+        if before:
+            touched = {r[0] for r in rows.select(self.part).distinct().collect()}  # at most ``parts``
+            start = self.rows(before, touched)
+        merged = combine(start, rows)
+        name = f"v={version:012d}"
+        (merged.withColumn("__part", self.part).repartition(self.parts, "__part")
+               .write.mode("overwrite").partitionBy("__part").parquet(f"{self.folder}/{name}"))
+        parts = {k: v for k, v in known.items() if int(k) not in touched}
+        new = {n.partition("=")[2]: f"{name}/{n}" for n in self._names(f"{self.folder}/{name}") if "=" in n}
+        self._commit(version, {"schema": merged.schema.jsonValue(), "parts": parts | new})
+        self._clean(known, parts | new)
+        self.written.update(new.values())
 
+    def _commit(self, version: int, manifest: dict) -> None:
+        folder = f"{self.folder}/_manifests"
+        draft, final = self.path(f"{folder}/{version:012d}.draft"), self.path(f"{folder}/{version:012d}.json")
+        out = self.fs.create(draft, True)
+        out.write(bytearray(json.dumps(manifest).encode()))
+        out.close()
+        if self.fs.exists(final):  # a replayed batch names the same folders again
+            self.fs.delete(final, False)
+        self.fs.rename(draft, final)
 
-def read_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed version (optionally the latest below ``before``)."""
-    vs = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    if not vs:
-        return None
-    return spark.read.parquet(version_path(table_dir, vs[-1]))
+    def _clean(self, before: dict, now: dict) -> None:
+        """Remove this run's parts that neither the present version nor the one before it names."""
+        for path in self.written - set(before.values()) - set(now.values()):
+            self.fs.delete(self.path(f"{self.folder}/{path}"), True)
+            self.written.discard(path)
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    spark = df.sparkSession
-    path = version_path(table_dir, version)
-    df.write.mode("overwrite").parquet(path)
-    fs, _, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, MARKER), True).close()
+def stored_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The present rows of a stored table."""
+    table = StoredTable(spark, folder)
+    manifest = table.manifest()
+    if manifest is None:
+        raise RuntimeError(f"no committed version in {folder}")
+    return table.rows(manifest)
