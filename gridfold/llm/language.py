@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from gridfold.llm.sampling import labelled_texts
 from gridfold.sources.tables import table
 
 DIMENSIONS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
+TRAIN_TEXTS = 24_000  # learned from in all, at most about; many languages share them
 
 
 def ngram_counts(text: bytes) -> np.ndarray:
@@ -28,18 +26,20 @@ def ngram_counts(text: bytes) -> np.ndarray:
 class CentroidModel:
     """Normalised TF-IDF n-gram vectors, each language's clustered into a few centroids.
 
-    A text gets the language of the centroid with the highest cosine.  One that
-    is farther from its centroid than nearly all training texts is flagged.
+    A text gets the language of the centroid with the highest cosine, of equal
+    ones the first by name.  One that is farther from its centroid than nearly
+    all training texts is flagged.  Vectors are held for one language at a time.
     """
 
     def __init__(self, texts: list[bytes], langs: np.ndarray, clusters: int = 8, rounds: int = 8,
                  outside: float = 0.005):
-        counts = self._counted(texts)
-        self.idf = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        vectors = self._scaled(counts)
+        seen = np.zeros(DIMENSIONS, np.int64)
+        for text in texts:
+            seen += ngram_counts(text) > 0
+        self.idf = np.log((1 + len(texts)) / (1 + seen)).astype(np.float32) + 1
         centroids, self.langs, limits = [], [], []
         for lang in np.unique(langs):
-            own = vectors[langs == lang]
+            own = self._scaled(self._counted([texts[i] for i in np.flatnonzero(langs == lang)]))
             means = own[np.linspace(0, len(own) - 1, min(clusters, len(own))).astype(int)]
             for _ in range(rounds):
                 nearest = (own @ means.T).argmax(axis=1)
@@ -72,7 +72,7 @@ class CentroidModel:
             near = self._scaled(counts) @ self.centroids
             best = near.argmax(axis=1)
             for text, k, cosine in zip(some, best.tolist(), near.max(axis=1).tolist()):
-                if text is None or not LETTER.search(text):
+                if text is None or not any(map(str.isalpha, text)):
                     out.append(("und", 0.0, True))
                 else:
                     out.append((self.langs[k], min(1.0, max(0.0, cosine)), cosine < self.limits[k]))
@@ -84,9 +84,10 @@ def predict_languages(docs: DataFrame, train: DataFrame, per_language: int = 600
 
     ``train`` has doc_id, text and lang; about ``per_language`` of its rows of
     each language are learned from.  Texts without a letter and null texts are
-    ``und`` with score 0.  Without any labelled text every row is ``und``.
+    ``und`` with score 0.  Without any labelled text every row is ``und``.  Equal
+    texts get equal answers, and a text of any length is read whole.
     """
-    texts, langs = labelled_texts(train, train, "lang", per_language)
+    texts, langs = labelled_texts(train, train, "lang", per_language, most=TRAIN_TEXTS)
     schema = "lang_pred string, score double, rejected boolean"
     if not texts:
         return docs.withColumn("_lang", F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),

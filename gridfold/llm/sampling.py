@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int,
-                   seed: int = 42) -> tuple[list[bytes], np.ndarray]:
+                   seed: int = 42, most: int | None = None) -> tuple[list[bytes], np.ndarray]:
     """About ``per_label`` texts of each value of ``label``, chosen by a hash of doc_id, and their labels.
 
+    If there are so many values that this makes more than ``most``, they share that number.
     ``labels`` holds doc_id and ``label``; rows without either are passed over,
     and so are documents labelled in two ways.  Null texts count as empty.
     Every text comes whole.  Rows come in an order that does not depend on files.
@@ -19,8 +20,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
                    .groupBy("doc_id").agg(F.min(label).alias("_label"), F.max(label).alias("_other"))
                    .where("_label = _other").select("doc_id", "_label"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
-    share = F.lit(0.0)
-    for value, n in known.groupBy("_label").count().collect():
+    share, sizes = F.lit(0.0), known.groupBy("_label").count().collect()
+    per_label = min(per_label, (most or per_label * len(sizes)) / max(1, len(sizes)))
+    for value, n in sizes:
         share = F.when(F.col("_label") == F.lit(value), per_label / n).otherwise(share)
     chosen = known.where(draw < share * 1_000_000)
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("_text"))

@@ -23,8 +23,18 @@ from gridfold.llm.sampling import best_cut, calibrated, labelled_texts
 from gridfold.sources.tables import table
 
 # Word classes in English, French, German and Spanish.
-THREATS = frozenset("kill hurt destroy beat shoot stab tuer frapper détruire töten schlagen vernichten "
-                    "matar golpear destruir".split())
+# Threats are verb beginnings, each with the endings that leave it the same verb.
+THREATS = {
+    "kill": "- s ed ing", "hurt": "- s ing", "destroy": "- s ed ing", "beat": "- s en ing", "shoot": "- s ing",
+    "stab": "- s bed bing", "murder": "- s ed ing", "strangl": "e es ed ing",
+    "tu": "er erai era erons eront é ée", "frapp": "e es er erai era erons", "détrui": "re rai ra rons s t",
+    "étrangl": "e er erai era erons",
+    "töt": "e en et est ete eten", "schlag": "e en", "schläg": "t st", "vernicht": "e en et est", "umbring": "e en t",
+    "erwürg": "e en t st", "erschieß": "e en t",
+    "mat": "ar aré ará aremos arán aría o ando", "golpe": "ar aré ará aremos o ando", "destru": "ir iré irá iremos yo",
+}
+THREAT_WORDS = frozenset(stem + end.strip("-") for stem, ends in THREATS.items() for end in ends.split())
+BRINGING = frozenset("bring bringe bringen bringt".split())  # with "um" after the target: German "umbringen"
 TARGETS = frozenset("you your yours he she they them him her vous tu toi vos ton du ihr sie "
                     "tú ti usted ustedes vosotros".split())
 # Targets that may stand before the threat; other ones are subjects there ("they destroy") unless a speaker comes first.
@@ -36,7 +46,7 @@ REPORTS = frozenset("said says wrote called claimed quoted told dit écrit sagte
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n|]")
 STEMS = range(4, 8)  # lengths of word beginnings tried
-CLASSES = OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, OBJECT, SPEAKER = range(8)
+CLASSES = OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, OBJECT, SPEAKER, BRING, ABOUT = range(10)
 
 
 @dataclass
@@ -54,7 +64,8 @@ class Transducer:
 INSULTS = Transducer({(0, INSULT): (1, 1.0), (1, INSULT): (2, 0.5)})
 THREATENING = Transducer({(0, THREAT): (1, 0.0), (1, TARGET): (2, 1.0), (1, OBJECT): (2, 1.0),
                           (0, OBJECT): (3, 0.0), (3, THREAT): (2, 1.0),
-                          (0, SPEAKER): (4, 0.0), (4, THREAT): (1, 0.0), (4, TARGET): (3, 0.0), (4, OBJECT): (3, 0.0)})
+                          (0, SPEAKER): (4, 0.0), (4, THREAT): (1, 0.0), (4, TARGET): (3, 0.0), (4, OBJECT): (3, 0.0),
+                          (0, BRING): (5, 0.0), (4, BRING): (5, 0.0), (5, OBJECT): (6, 0.0), (6, ABOUT): (2, 1.0)})
 AIMED = Transducer({(0, TARGET): (1, 0.0), (0, OBJECT): (1, 0.0), (0, INSULT): (2, 0.0),
                     (1, INSULT): (3, 0.3), (2, TARGET): (3, 0.3), (2, OBJECT): (3, 0.3)})
 NEGATED = Transducer({(0, NEGATION): (1, 0.0), (1, INSULT): (2, -0.3), (1, THREAT): (2, -0.6)})
@@ -110,7 +121,7 @@ class ToxicityGrammar:
         self.insults = insults
         self.machine = compose(INSULTS, THREATENING, AIMED, NEGATED, REPORTED)
         self.finder = ahocorasick.Automaton()
-        for word in [s.strip() for s in insults] + sorted(THREATS):
+        for word in [s.strip() for s in insults] + sorted(THREAT_WORDS | BRINGING):
             self.finder.add_word(word, len(word))
         self.finder.make_automaton()
 
@@ -122,9 +133,10 @@ class ToxicityGrammar:
         state, total, insult = self.machine.start, 0.0, 0.0
         for word in WORD.findall(text):
             strength = self._insult(word)
-            symbol = (INSULT if strength else THREAT if word in THREATS else TARGET if word in TARGETS
+            symbol = (INSULT if strength else THREAT if word in THREAT_WORDS else TARGET if word in TARGETS
                       else OBJECT if word in OBJECTS else SPEAKER if word in SPEAKERS
-                      else NEGATION if word in NEGATIONS else REPORT if word in REPORTS else OTHER)
+                      else NEGATION if word in NEGATIONS else REPORT if word in REPORTS
+                      else BRING if word in BRINGING else ABOUT if word == "um" else OTHER)
             state, weight = self.machine.step(state, symbol)
             insult = max(insult, strength)
             total += weight
@@ -184,6 +196,8 @@ def toxicity_score(text: Column, docs: DataFrame, labels: DataFrame, cut: float
     ``labels`` has doc_id and toxic (1: toxic); texts come from ``docs``.  About
     ``per_label`` rows of each label are learned from.  Null counts as an empty
     text, which has nothing toxic.  If only one label is known, every text gets 0.
+    Equal texts get equal scores, and a text of any length is read whole; an
+    empty table gives no rows.
     """
     texts, known = labelled_texts(docs, labels, "toxic", per_label)
     if len(set(known.tolist())) < 2:

@@ -278,6 +278,17 @@ def test_lattice_against_plain_recursion():
     assert lattice.expected_counts(["b"], np.array([2.0]), weights)[[0, 2]] == pytest.approx([2, 2])
 
 
+@pytest.mark.parametrize("threat, harmless", [
+    ("i am killing you", "i am killing time"), ("ich töte dich", "ich töte zeit"), ("je te tuerai", "il tuerait le temps"),
+    ("te mataré", "mataré el tiempo"), ("ich bringe dich um", "ich bringe dich nach hause"),
+    ("they will stab him", "they will stable him"), ("i will hurt you", "it may hurt")])
+def test_threats_need_a_target(threat, harmless):
+    """Made-up threats in four languages, each next to a harmless clause with the same verb."""
+    grammar = toxicity.ToxicityGrammar({})
+    assert grammar.clause(threat) > 0 == grammar.clause(harmless)
+    assert grammar.evidence(f"A bridge. {threat.capitalize()}! The window")[0] > 0
+
+
 def test_grammar_weighs_clauses():
     grammar = toxicity.ToxicityGrammar({"idio": 1.0})
     plain, aimed = grammar.clause("an idiot"), grammar.clause("you are an idiot")
@@ -351,3 +362,15 @@ def test_token_ids_equal_the_tokenizers(spark):
     for text in ("DİZİ.", "आवाज़.", "বাড়,", *("".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20_000))):
         got = np.frombuffer(encoder.encode(text.encode()), encoder.dtype).tolist()
         assert got == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_many_languages_share_the_sample(spark):
+    """Languages made of letters of their own; digits and signs that look like letters are none."""
+    words = {chr(0x100 + 8 * k): [chr(0x100 + 8 * k + j) * 2 for j in range(8)] for k in range(40)}
+    rows = [(40 * n + k, " ".join(random.Random(n).choices(w, k=12)), lang)
+            for n in range(6) for k, (lang, w) in enumerate(words.items())]
+    rows += [(9000, "½ ² Ⅷ 12 _", None), (9001, "", None), (9002, None, None), (9003, rows[0][1], None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r._lang for r in language.predict_languages(df, df.where("doc_id >= 40")).collect()}
+    assert all(got[k].lang_pred == lang for k, lang in enumerate(words)) and got[9003] == got[0]
+    assert {got[k].lang_pred for k in (9000, 9001, 9002)} == {"und"}
