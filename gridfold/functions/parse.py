@@ -32,6 +32,14 @@ def money(c: Column | str, as_double: bool = False) -> Column:
     return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast(target))
 
 
+def strict_money(c: Column | str) -> Column:
+    """Money text as decimal(18,2), where commas must part thousands and digits must not be spaced."""
+    s = F.regexp_replace(trim_ws(c), r"(?U)\s*(\$|USD)\s*", "")
+    grouped = s.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]*)?$")
+    s = F.when(grouped, F.replace(s, F.lit(","), F.lit(""))).otherwise(s)
+    return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("decimal(18,2)"))
+
+
 def is_missing_text(c: Column | str) -> Column:
     """Null, blank, or one of the usual no-value markers."""
     s = trim_ws(c)
@@ -81,7 +89,8 @@ def visit_day(c: Column | str) -> Column:
     """Mixed-format day text, read by the first form that gives a real day.
 
     Forms, in order: ``yyyy-mm-dd`` (optionally ``T00:00:00``), ``dd/mm/yyyy``,
-    ``yyyy/mm/dd``, ``Mon d, yyyy`` and a 1900-system serial from 1 to 99999.
+    ``yyyy/mm/dd``, ``Mon d, yyyy`` and a 1900-system serial from 1 to 99999,
+    as spreadsheet programs show it: 1 is 1900-01-01.
     """
     s = trim_ws(c)
     slash_ymd = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
@@ -99,7 +108,7 @@ def visit_day(c: Column | str) -> Column:
                                         F.regexp_extract(s, slash_ymd, 2),
                                         F.regexp_extract(s, slash_ymd, 3))),
         by_name,
-        F.when((serial_n >= 1) & (serial_n <= 99999), serial_day(serial_n)),
+        F.when(serial_n >= 1, F.date_add(serial_day(serial_n), (serial_n < 60).cast("int"))),
     )
 
 

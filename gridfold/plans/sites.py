@@ -14,7 +14,7 @@ from gridfold.functions import parse
 from gridfold.functions.text import code, label, trim_ws
 from gridfold.operators.ordered import epoch_micros, nearest_known, trailing_measures
 from gridfold.operators.relational import filter_by_keys, join_summary, merge_tables
-from gridfold.operators.rows import latest_per_key
+from gridfold.operators.rows import latest_per_key, row_digest
 from gridfold.plans.common import registry, score_col, visits
 from gridfold.session import work_dir
 from gridfold.sources.tables import table, write_table
@@ -34,26 +34,23 @@ def dedupe_visit_reports(spark: SparkSession, base: str) -> DataFrame:
                       "score", "notes", "n_versions")
 
 
-def split_conflicting_versions(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Keys delivered in exactly one version, and the keys with several.
+def split_conflicting_versions(df: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``columns`` of the keys delivered in exactly one version, and the keys with several.
 
-    Exact repeats are one version.  One aggregation gives both the version
-    count and the row of single-version keys, so the input is read once.
+    Exact repeats are one version.  Versions are told apart by digests of whole
+    rows, so only the digests and ``columns`` are shuffled.
     """
-    d = df.dropDuplicates()
-    rest = [c for c in df.columns if c not in key]
-    g = d.groupBy(*key).agg(F.count(F.lit(1)).alias("n_versions"),
-                            F.max(F.struct(*rest)).alias("__row"))
-    kept = g.where(F.col("n_versions") == 1).select(*key, *[F.col(f"__row.{c}").alias(c) for c in rest])
-    review = g.where(F.col("n_versions") > 1).select(*key, "n_versions")
-    return kept, review
+    rows = df.select(key, *columns, row_digest(df).alias("__digest"))
+    g = rows.groupBy(key).agg(F.count_distinct("__digest").alias("n_versions"), F.max(F.struct(*columns)).alias("__row"))
+    return (g.where("n_versions = 1").select(key, "__row.*"), g.where("n_versions > 1").select(key, "n_versions"))
 
 
 def drop_conflicting_reports(spark: SparkSession, base: str, review_path: str | None = None) -> DataFrame:
     """Reports with one version; ids with several are written to a review list."""
-    kept, review = split_conflicting_versions(visits(spark, base), ["report_id"])
+    columns = ["site_code", "submitted_at", "ingested_at", "status", "score"]
+    kept, review = split_conflicting_versions(visits(spark, base), "report_id", columns)
     write_table(review, review_path or work_dir(spark, "conflicting_reports_review"))
-    return kept.select("report_id", "site_code", "submitted_at", "ingested_at", "status", "score")
+    return kept
 
 
 def fill_missing_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridfold.functions import parse
 from gridfold.functions.text import code, label, person_name
 from gridfold.operators.relational import join_sites
+from gridfold.operators.rows import distinct_rows
 from gridfold.plans.common import month_of, registry, score_col, ts, visits
 
 
@@ -25,7 +26,7 @@ def dashboard_region_summary(spark: SparkSession, base: str,
     """
     v = visits(spark, base).where((F.col("submitted_at") >= ts(start)) &
                                   (F.col("submitted_at") < ts(end)))
-    v = v.dropDuplicates()
+    v = distinct_rows(v)
     sites = registry(spark, base)
     j = join_sites(v, sites).where(F.col("region").isin(*regions))
     return (j.groupBy("region", month_of("submitted_at").alias("month"))
@@ -73,10 +74,14 @@ def kpi_delta(df: DataFrame, time: str, current: tuple[str, str], previous: tupl
 
 
 def kpi_period_delta(spark: SparkSession, base: str) -> DataFrame:
-    """Reports, sites and mean score this quarter against last quarter."""
-    v = visits(spark, base, unique=True)
+    """Reports, sites and mean score this quarter against last quarter.
+
+    The dates are filtered before repeats are removed, so that the filter reaches the scan.
+    """
+    current, previous = ("2026-01-01", "2026-04-01"), ("2025-10-01", "2026-01-01")
+    v = visits(spark, base).where((F.col("submitted_at") >= ts(previous[0])) & (F.col("submitted_at") < ts(current[1])))
     return kpi_delta(
-        v, "submitted_at", ("2026-01-01", "2026-04-01"), ("2025-10-01", "2026-01-01"),
+        distinct_rows(v), "submitted_at", current, previous,
         {
             "reports": lambda p: F.count_distinct(F.when(p, F.col("report_id"))),
             "sites": lambda p: F.count_distinct(F.when(p, code("site_code"))),
@@ -309,7 +314,7 @@ def parse_visit_dates(spark: SparkSession, base: str) -> DataFrame:
 def coerce_visit_types(spark: SparkSession, base: str) -> DataFrame:
     """Typed amount, score and visit day, with the names of columns that failed."""
     v = visits(spark, base)
-    amount = parse.money("amount")
+    amount = parse.strict_money("amount")
     day = parse.iso_day("visit_day")
     fail_amount = ~parse.is_missing_text("amount") & amount.isNull()
     fail_day = ~parse.is_missing_text("visit_day") & day.isNull()

@@ -21,7 +21,7 @@ def test_visit_day_forms(spark):
         "mar 4, 2025", "45720", "2025-02-31", "N/A", "", None, "59", "60", "61", "1"])
     d = dt.date
     assert got == [d(2025, 3, 4)] * 7 + [None, None, None, None,
-                                        d(1900, 2, 27), None, d(1900, 3, 1), d(1899, 12, 31)]
+                                        d(1900, 2, 28), None, d(1900, 3, 1), d(1900, 1, 1)]
 
 
 def test_serial_day_1904(spark):
@@ -38,6 +38,13 @@ def test_money(spark):
                    Decimal("-12.50"), Decimal("12.00"), None, None, None, None, Decimal("12.51")]
 
 
+def test_strict_money(spark):
+    from decimal import Decimal
+    got = _one(spark, parse.strict_money("x"), [" $1,234.50 ", "USD 12", "-1,000,000.005", "12.5 USD", "1 2", "12,50",
+                                                "1,2345", "12,", "$", None])
+    assert got == [Decimal("1234.50"), Decimal("12.00"), Decimal("-1000000.01"), Decimal("12.50"), *[None] * 6]
+
+
 def test_location_flags(spark):
     rows = spark.createDataFrame([(v,) for v in [
         "-16.5, 177.25", "(1.5, 2.5)", "1.5,2.5", " 91.2, 10.0 ", "n/a", "", None, "(1.5, 2.5",
