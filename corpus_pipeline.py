@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfold.llm.decontaminate import contained_items
+from gridfold.llm.decontaminate import without_items
 from gridfold.llm.mixing import mixed_documents
 from gridfold.llm.simhash import distinct_documents
 from gridfold.llm.token_files import tokenize_documents
@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return docs.where(F.size(contained_items(F.col("text"), table(spark, sf_dir, "benchmark"))) == 0)
+    return without_items(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -185,12 +185,45 @@ def test_benchmark_items_are_found_in_long_texts(spark, none):
     texts = ["river " * 5000 + item.upper() + ", stone" * 5000, changed, " ".join(item.split()[:8]),
              "a short item here", "a short, other item", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    hits = decontaminate.contained_items(decontaminate.F.col("text"), items)
-    found = {r.doc_id: [(h.item_id, round(h.containment, 2)) for h in r.h] for r in
-             docs.select("doc_id", hits.alias("h")).collect()}
-    assert found == {0: [(1, 1.0)], 1: [(1, 0.9)], 2: [], 3: [(2, 1.0)], 4: [], 5: [], 6: []}
-    nothing = decontaminate.contained_items(decontaminate.F.col("text"), items.limit(0))
-    assert docs.where(decontaminate.F.size(nothing) == 0).count() == len(texts)
+    hits = decontaminate.contained_items(docs, items)
+    key = decontaminate.text_key(docs.text).alias("text_key")
+    found = {(r.doc_id, r.item_id, round(r.containment, 2)) for r in docs.select("doc_id", key).join(hits, "text_key").collect()}
+    assert found == {(0, 1, 1.0), (1, 1, 0.9), (3, 2, 1.0)}
+    assert {r.doc_id for r in decontaminate.without_items(docs, items).collect()} == {2, 4, 5, 6}
+    assert decontaminate.without_items(docs, items.limit(0)).count() == len(texts)
+    assert decontaminate.contained_items(docs.limit(0), items).count() == 0
+
+
+def test_contained_items_equal_brute_force(spark):
+    """Random items of one to 60 words, repeated ones too, in texts that hold changed copies of them."""
+    rng = random.Random(6)
+    items = [(i % 70, " ".join(rng.choices(WORDS, k=rng.choice([1, 3, 5, 9, 30, 60])))) for i in range(80)] + [(99, None)]
+    texts = []
+    for _ in range(150):
+        words = rng.choices(WORDS, k=rng.randint(0, 80))
+        for _, item in rng.sample(items[:80], 2):
+            words += [w if rng.random() < 0.97 else "other" for w in item.split()] + rng.choices(WORDS, k=3)
+        texts.append(" ".join(words))
+    texts += [texts[0], texts[1].upper(), None, ""]
+
+    def shingles(text, size):
+        words = (text or "").lower().split()
+        return {tuple(words[k:k + size]) for k in range(len(words) - size + 1)}
+    want = Counter()
+    for doc, text in enumerate(texts):
+        for item_id, item in items:
+            size = min(5, len((item or "").split()))
+            own = shingles(item, size) if size else set()
+            if own and len(own & shingles(text, size)) >= 0.8 * len(own):
+                want[doc, item_id] += 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 item", "2 hash", "3 found")
+    bench = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "4 size")
+    key = decontaminate.text_key(docs.text).alias("text_key")
+    hits = docs.select("doc_id", key).join(decontaminate.contained_items(docs, bench), "text_key")
+    assert Counter((r.doc_id, r.item_id) for r in hits.collect()) == want and len(want) > 200
+    kept = decontaminate.without_items(docs, bench)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {doc for doc, _ in want}
 
 
 def test_token_files_round_trip(docs, none, tmp_path):
@@ -374,3 +407,42 @@ def test_many_languages_share_the_sample(spark):
     got = {r.doc_id: r._lang for r in language.predict_languages(df, df.where("doc_id >= 40")).collect()}
     assert all(got[k].lang_pred == lang for k, lang in enumerate(words)) and got[9003] == got[0]
     assert {got[k].lang_pred for k in (9000, 9001, 9002)} == {"und"}
+
+
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory) -> str:
+    """A folder of small tables for the pipeline: copies, insults, a benchmark passage and odd rows, all made up."""
+    folder, rng = str(tmp_path_factory.mktemp("corpus")), random.Random(12)
+    passage = " ".join(rng.choices(WORDS, k=30))
+    texts = [" ".join(rng.choices([*WORDS, f"word{i}", f"more{i}"], k=60)) for i in range(120)]
+    for i in range(0, 120, 4):
+        texts[i] += ". You are a grumblehead! You grumblehead."
+    texts[1], texts[2], texts[3] = texts[5], f"{texts[6]} last", f"{texts[7]} {passage} {texts[9]}"
+    texts += [None, "", " \n", "long words here " * 20_000]
+    rows = [(i, t, "en", "ab"[i % 2] if i % 9 else None, len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows + [rows[11]], "doc_id long, text string, lang string, source string, n_chars long") \
+        .write.parquet(f"{folder}/documents.parquet")
+    labels = [(i, 1, int(i % 4 == 0)) for i in range(120)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_pipeline_stages_each_do_their_work(spark, tables):
+    import corpus_pipeline
+    docs, kept = spark.read.parquet(f"{tables}/documents.parquet"), []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, tables)
+        assert out.columns == docs.columns, name
+        path = f"{tables}/{name}.parquet"
+        out.write.parquet(path)
+        docs = spark.read.parquet(path)
+        kept.append({r.doc_id for r in docs.select("doc_id").collect()})
+    clean, apart, uncontaminated, mixed = kept
+    assert not clean & set(range(4, 120, 4)) and clean >= set(range(1, 120)) - set(range(0, 120, 4))
+    assert clean - apart >= {5} and {1, 3, 9, 11, 123} <= apart and len(apart & {120, 121, 122}) == 1
+    assert apart - uncontaminated == {3} and mixed <= uncontaminated
+    tokens = corpus_pipeline.run(spark, tables).collect()
+    assert {r.doc_id for r in tokens} == mixed and all(r.n_tokens > 0 for r in tokens)
+    empty = spark.createDataFrame([], spark.read.parquet(f"{tables}/documents.parquet").schema)
+    assert all(stage(spark, empty, tables).count() == 0 for _, stage in corpus_pipeline.STAGES)
