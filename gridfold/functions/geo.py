@@ -56,6 +56,11 @@ def _columns(cell_deg: float) -> tuple[int, float]:
     return n, 360.0 / n
 
 
+def column_width(cell_deg: float) -> float:
+    """Degrees that a column of the grid spans, ``cell_deg`` or slightly more."""
+    return _columns(cell_deg)[1]
+
+
 def grid_cell(lat: Column | str, lon: Column | str, cell_deg: float, wrap: bool = True) -> Column:
     """The grid cell (row, col) of a point on a ``cell_deg`` degree grid.
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gridfold.functions import parse
 from gridfold.functions.text import code, label, trim_ws
-from gridfold.operators.ordered import epoch_micros, nearest_known, trailing_measures
-from gridfold.operators.relational import filter_by_keys, join_summary, merge_tables
+from gridfold.operators.ordered import epoch_micros, nearest_known, rank_descending, trailing_measures
+from gridfold.operators.relational import filter_by_keys, join_sites, join_summary, merge_tables
 from gridfold.operators.rows import latest_per_key, row_digest
 from gridfold.plans.common import registry, score_col, visits
 from gridfold.session import work_dir
@@ -144,23 +144,18 @@ def score_trend_by_site(spark: SparkSession, base: str, origin: str = "2025-01-0
                     F.when(ok & (F.col("__vy") > 0), F.col("__r2")).alias("r2"))
 
 
-def rank_sites_by_score(spark: SparkSession, base: str) -> DataFrame:
+def rank_sites_by_score(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Sites ranked within their region by mean score, several ways.
 
-    The window runs over per-site means (one row per site), not reports.
+    The means, one row for each site, are stored and ranked by ranges of the score.
     """
-    from gridfold.operators.relational import join_sites
     j = join_sites(visits(spark, base, unique=True), registry(spark, base))
-    m = (j.where(score_col().isNotNull()).groupBy("site_id", "region")
-          .agg(F.avg("score").alias("mean_score")))
-    w = Window.partitionBy("region").orderBy(F.col("mean_score").desc())
-    wr = Window.partitionBy("region").orderBy(F.col("mean_score").desc(), F.col("site_id").asc())
-    wn = Window.partitionBy("region")
-    n = F.count(F.lit(1)).over(wn)
-    rank = F.rank().over(w)
-    return m.select("site_id", "region", "mean_score", rank.alias("rank"),
-                    F.dense_rank().over(w).alias("dense"), F.row_number().over(wr).alias("row"),
-                    F.when(n > 1, (rank - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("pct"))
+    means = (j.where(score_col().isNotNull()).groupBy("site_id", "region").agg(F.avg("score").alias("mean_score")))
+    path = write_table(means, out_path or work_dir(spark, "site_mean_scores"))
+    ranked = rank_descending(spark.read.parquet(path), "region", "mean_score", "site_id", step=0.1)
+    places = [F.col(c).cast("int").alias(c) for c in ("rank", "dense", "row")]
+    return ranked.select("site_id", "region", "mean_score", *places,
+                         F.when(F.col("n") > 1, (F.col("rank") - 1) / (F.col("n") - 1)).otherwise(0.0).alias("pct"))
 
 
 def current_site_status(spark: SparkSession, base: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridfold.operators.ordered import trailing_measures
+from gridfold.operators.ordered import rank_descending, trailing_measures
 from gridfold.operators.relational import join_summary, merge_tables
 
 
@@ -44,3 +45,14 @@ def test_join_summary_equals_a_plain_join(spark):
     rows = spark.range(500).select(F.when(F.col("id") < 400, "busy").otherwise(F.col("id").cast("string")).alias("k"), "id")
     summary = rows.groupBy("k").agg(F.max("id").alias("top"))
     assert sorted(join_summary(rows, summary, "k").collect()) == sorted(rows.join(summary, "k").collect())
+
+
+def test_ranks_over_ranges_equal_plain_windows(spark, tmp_path):
+    values = [(i, None if i % 5 == 0 else "ab"[i % 2], float(i * 7 % 30) / 4) for i in range(200)] + [(999, "c", 1.0)]
+    spark.createDataFrame(values, "id long, k string, v double").write.parquet(f"{tmp_path}/t")
+    df = spark.read.parquet(f"{tmp_path}/t")
+    down = Window.partitionBy("k").orderBy(F.desc("v"))
+    want = df.select("*", F.row_number().over(down.orderBy(F.desc("v"), "id")).alias("row"), F.dense_rank().over(down).alias("dense"),
+                     F.rank().over(down).alias("rank"), F.count("*").over(Window.partitionBy("k")).alias("n"))
+    got = rank_descending(df, "k", "v", "id", step=2.0).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
