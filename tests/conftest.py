@@ -14,6 +14,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+pytest_plugins = ["tests.small_tables"]
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
