@@ -446,3 +446,38 @@ def test_pipeline_stages_each_do_their_work(spark, tables):
     assert {r.doc_id for r in tokens} == mixed and all(r.n_tokens > 0 for r in tokens)
     empty = spark.createDataFrame([], spark.read.parquet(f"{tables}/documents.parquet").schema)
     assert all(stage(spark, empty, tables).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_jobs_over_the_documents_table(spark, tables):
+    """Each job reads every row of the table, and keeps rows it may not learn from apart."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").collect()
+    ids, texts = Counter(r.doc_id for r in docs), {r.doc_id: r.text or "" for r in docs}
+
+    def remainder(doc_id, modulus):
+        return zlib.crc32(str(doc_id).encode()) % modulus
+
+    def rows_of(job):
+        found = job(spark, tables).collect()
+        assert Counter(r.doc_id for r in found) == ids, job.__name__
+        return found
+
+    for job, modulus, held, cut in ((toxicity.document_toxicity, 3, 1, 0.7), (quality.document_quality, 5, 0, 0.3)):
+        for r in rows_of(job):
+            assert r.held_out == (remainder(r.doc_id, modulus) == held) and 0 <= r.score <= 1
+            assert r.predicted == (r.score >= cut)
+    bad = {r.doc_id for r in toxicity.document_toxicity(spark, tables).collect() if r.predicted}
+    assert bad == set(range(0, 120, 4))
+    assert all(r.held_out == (remainder(r.doc_id, 5) == 0) and (r.lang_pred == "und") == (not texts[r.doc_id].strip())
+               for r in rows_of(language.document_languages))
+    for r in rows_of(likelihood.score_documents):
+        assert r.held_out == (remainder(r.doc_id, 5) == 1) and r.n_tokens == len(texts[r.doc_id].split()) + 1
+        assert r.n_known <= r.n_tokens and r.score < 0 > r.base_score
+    assert all(r.n_tokens >= 1 for r in rows_of(token_files.token_files))
+    assert {r["size"] for r in rows_of(sharding.document_shards)} == {len(t.encode()) + 1 for t in texts.values()}
+    groups = {r.doc_id: r.keep_id for r in rows_of(exact_dedup.duplicate_documents)}
+    assert (groups[1], groups[5], groups[120], groups[121]) == (5, 5, 121, 121)
+    near = {r.doc_id: r.component_id for r in rows_of(simhash.simhash_groups)}
+    assert near[1] == near[5] == 1 and near[9] == 9
+    taken = rows_of(mixing.mix_sources)
+    assert all(0 <= r.taken <= 3 * r["size"] for r in taken) and sum(r.taken for r in taken) > 0
+    assert [tuple(r) for r in decontaminate.contaminated_documents(spark, tables).collect()] == [(3, 1, 1.0)]
