@@ -60,11 +60,11 @@ def merge_tables(left: DataFrame, right: DataFrame, left_on: Column, right_on: C
 
 def filter_by_keys(df: DataFrame, keys: DataFrame, on: Column, key_col: Column,
                    negate: bool = False) -> DataFrame:
-    """Rows with (``negate=False``) or without a match in ``keys``."""
+    """Rows with (``negate=False``) or without a match in ``keys``; the rows of a busy key spread over tasks."""
     k = keys.select(key_col.alias("__k")).where(F.col("__k").isNotNull()).distinct()
     d = df.withColumn("__k", on)
     how = "left_anti" if negate else "left_semi"
-    return d.join(k, on="__k", how=how).drop("__k")
+    return join_summary(d, k, "__k", how=how).drop("__k")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, parts: int = 16, how: str = "inner") -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-pytest_plugins = ["tests.small_tables"]
+from tests.small_tables import base  # a fixture for all tests
 
 
 @pytest.fixture(scope="session")
