@@ -63,6 +63,12 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+def composed(c: Column | str) -> Column:
+    """Text in Unicode canonical composition; only texts that it may change go through Python."""
+    text = col(c)
+    return F.coalesce(nfc(F.when(text.rlike(r"[^\u0000-\u02FF]"), text)), text)
+
+
 def person_name(c: Column | str, case: str = "title") -> Column:
     """A person's name in one spelling: NFC, squished, then title or lower case."""
     s = squish(nfc(col(c)))

@@ -13,7 +13,7 @@ from gridfold.operators.relational import first_sites, join_summary
 from gridfold.operators.rows import latest_per_key
 from gridfold.plans.common import month_of, registry, score_col, visits
 from gridfold.session import work_dir
-from gridfold.sources.tables import VISIT_COLUMNS, table
+from gridfold.sources.tables import VISIT_COLUMNS, table, write_table
 
 
 def clean_visit_coordinates(spark: SparkSession, base: str) -> DataFrame:
@@ -209,6 +209,21 @@ def zone_score_map_layer(spark: SparkSession, base: str, classes: int = 6) -> Da
                         F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
 
 
+def score_hotspots(spark: SparkSession, base: str, zoom: int = 10, out_path: str | None = None) -> DataFrame:
+    """Tiles with their mean visit score, and how unusual it is together with the surroundings.
+
+    A report lies where its site does.  ``z`` well above 0 marks an area of high
+    scores, well below 0 one of low scores.  The tiles are stored first.
+    """
+    sites = first_sites(registry(spark, base)).where(geo.valid_point("lat", "lon"))
+    x, y = geo.tile_xy("lat", "lon", zoom)
+    scored = visits(spark, base, unique=True).select(code("site_code").alias("__code"), score_col().alias("score"))
+    tiles = (join_summary(scored.where("score is not null"), sites.select("__code", x.alias("x"), y.alias("y")), "__code")
+             .groupBy("x", "y").agg(F.count(F.lit(1)).alias("n_scores"), F.avg("score").alias("mean_score")))
+    path = write_table(tiles, out_path or work_dir(spark, "score_tiles"))
+    return geo_ops.tile_hotspots(spark.read.parquet(path), "mean_score", zoom)
+
+
 def inspector_day_routes(spark: SparkSession, base: str) -> DataFrame:
     """Each inspector's reported locations of a day, joined in time order, with their number and length.
 

@@ -57,8 +57,8 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
 
     def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame],
-              start: DataFrame) -> None:
-        """Store ``combine(present rows, rows)`` for the parts that ``rows`` belong to.
+              start: DataFrame) -> set[int]:
+        """Store ``combine(present rows, rows)`` for the parts that ``rows`` belong to, and return those parts.
 
         ``rows`` has the columns that ``part`` needs.  The table begins as ``start``.
         """
@@ -66,7 +66,8 @@ class StoredTable:
         known = before["parts"] if before else {}
         touched = set(range(self.parts))
         if before:
-            touched = {r[0] for r in rows.select(self.part).distinct().collect()}  # at most ``parts``
+            if self.parts > 1:
+                touched = {r[0] for r in rows.select(self.part).distinct().collect()}  # at most ``parts``
             start = self.rows(before, touched)
         merged = combine(start, rows)
         name = f"v={version:012d}"
@@ -77,6 +78,7 @@ class StoredTable:
         self._commit(version, {"schema": merged.schema.jsonValue(), "parts": parts | new})
         self._clean(known, parts | new)
         self.written.update(new.values())
+        return touched
 
     def _commit(self, version: int, manifest: dict) -> None:
         folder = f"{self.folder}/_manifests"
