@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from gridfold.functions import parse
 from gridfold.functions.text import code, label, nfc, squish
+from gridfold.operators.relational import join_summary
 from gridfold.operators.rows import latest_per_key
 from gridfold.plans.common import registry, visits
 from gridfold.session import work_dir
@@ -98,7 +99,7 @@ def ingest_visit_reports(spark: SparkSession, base: str, folder: str | None = No
     v = visits(spark, base).withColumn("__code", code("site_code"))
     sites = (registry(spark, base).groupBy(code("site_code").alias("__code"))
              .agg(F.min("site_id").alias("site_id")))
-    j = v.join(sites, "__code", "left")
+    j = join_summary(v, sites, "__code", how="left")
     reason = (F.when(F.col("__code").isNull(), "missing site_code")
                .when(F.col("site_id").isNull(), "unknown site_code"))
     bad = j.where(reason.isNotNull()).select(*VISIT_SCHEMA.names, reason.alias("reason"))

@@ -272,14 +272,17 @@ def duplicate_site_groups(spark: SparkSession, base: str, km: float = 0.05,
                           checkpoint: str | None = None) -> DataFrame:
     """Connected groups of sites linked by distance <= ``km``.
 
-    Links come from the grid radius join.  Intermediate edges are written to
-    the shared checkpoint folder.
+    Sites at the very same point, often a default of the form, are linked to the
+    first of them; only one site of each point takes part in the radius join.
+    Intermediate edges are written to the shared checkpoint folder.
     """
-    s = _site_points(spark, base)
-    pts = s.select("site_id", F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon"))
-    pairs = (geo_ops.radius_join(pts.withColumnRenamed("site_id", "a"), s, km)
-             .where(F.col("a") != F.col("site_id"))
-             .select("a", F.col("site_id").alias("b")))
+    s = _site_points(spark, base).select("site_id", "s_lat", "s_lon")
+    firsts = s.groupBy("s_lat", "s_lon").agg(F.min("site_id").alias("b"))
+    same = join_summary(s.withColumn("__at", F.struct("s_lat", "s_lon")),
+                        firsts.select(F.struct("s_lat", "s_lon").alias("__at"), "b"), "__at")
+    near = geo_ops.radius_join(firsts.select(F.col("b").alias("a"), F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon")),
+                               firsts, km)
+    pairs = (near.select("a", "b").unionByName(same.select(F.col("site_id").alias("a"), "b")).where("a <> b"))
     comp = connected_components(pairs, "a", "b",
                                 checkpoint or work_dir(spark, "site_groups", fresh=True))
     comp = comp.select(F.col("node").alias("site_id"), F.col("component").alias("group_id"))

@@ -56,14 +56,14 @@ def drop_conflicting_reports(spark: SparkSession, base: str, review_path: str |
 def fill_missing_scores(spark: SparkSession, base: str) -> DataFrame:
     """Missing scores take the site's mean score, else the overall mean.
 
-    Site means are a partial aggregation joined back by site (null codes
-    are one group); the overall mean is a scalar subquery.
+    Reports without a site code are one group.
     """
     v = visits(spark, base).select("report_id", "ingested_at", code("site_code").alias("site"),
                                    score_col().alias("s"))
-    means = v.groupBy(F.col("site").alias("__site")).agg(F.avg("s").alias("__m"))
+    v = v.withColumn("__site", F.struct("site"))  # unlike the code itself, never null
+    means = v.groupBy("__site").agg(F.avg("s").alias("__m"))
     overall = v.select(F.avg("s")).scalar()
-    j = v.join(means, F.col("site").eqNullSafe(F.col("__site")), "left")
+    j = join_summary(v, means, "__site")
     filled = F.coalesce(F.col("s"), F.col("__m"), overall)
     return j.select("report_id", "ingested_at", "site", filled.alias("score"),
                     F.col("s").isNull().alias("filled"))
