@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections.abc import Sequence
@@ -27,24 +28,27 @@ def word_counts(text: Column, words: Sequence[str]) -> Column:
 
 
 def latest_word_counts(v: DataFrame, words: Sequence[str], path: str) -> DataFrame:
-    """``found``, the word counts of the latest notes of each report.
+    """``found``, the word counts of the latest notes of each report, stored below ``path``.
 
     Notes are counted as they are read, so that only counts are shuffled.
     Whole rows are compared for those reports alone whose newest versions
-    arrived at one time with different counts.
+    arrived at one time with different counts.  Their ids are stored apart:
+    Spark then knows how few they are, and need not shuffle notes to find them.
     """
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return v.sparkSession.read.parquet(write_table(df, f"{path}/{name}"))
+
     counts = v.select("report_id", "ingested_at", word_counts(F.col("notes"), words).alias("found"))
     fewest = F.struct("ingested_at", F.transform("found", lambda n: -n).alias("found"))
     ends = counts.groupBy("report_id").agg(F.max(F.struct("ingested_at", "found"))["found"].alias("found"),
                                            F.transform(F.max(fewest)["found"], lambda n: -n).alias("other"))
-    write_table(ends, path)
-    ends = v.sparkSession.read.parquet(path)
+    ends = stored(ends, "newest")
     same = F.col("found") == F.col("other")
     columns = VISIT_COLUMNS[:VISIT_COLUMNS.index("notes") + 1]
-    unclear = v.select(*columns).join(ends.where(~same).select("report_id"), "report_id", "left_semi")
-    resolved = latest_per_key(unclear, ["report_id"], ["ingested_at"])
-    return (ends.where(same).select("report_id", "found")
-                .unionByName(resolved.select("report_id", word_counts(F.col("notes"), words).alias("found"))))
+    unclear = stored(ends.where(~same).select("report_id"), "unclear")
+    resolved = latest_per_key(v.select(*columns).join(unclear, "report_id", "left_semi"), ["report_id"], ["ingested_at"])
+    return stored(ends.where(same).select("report_id", "found").unionByName(
+        resolved.select("report_id", word_counts(F.col("notes"), words).alias("found"))), "latest")
 
 
 def search_visit_notes(spark: SparkSession, base: str, words: Sequence[str] = ("leak", "valve", "flooded"),
@@ -57,15 +61,15 @@ def search_visit_notes(spark: SparkSession, base: str, words: Sequence[str] = ("
     out_path = out_path or work_dir(spark, "note_search")
     words = [unicodedata.normalize("NFC", w).lower() for w in words]
     notes = latest_word_counts(visits(spark, base), words, f"{out_path}_counts").where(F.col("found")[0] > 0)
-    every = notes.select(F.struct(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("found")[0]).alias("length"),
-        F.array(*(F.count_if(F.col("found")[i] > 0) for i in range(1, len(words) + 1))).alias("holding"))).scalar()
-    length = 1.2 * (0.25 + 0.75 * F.col("found")[0] / every["length"])
+    n_notes, mean_length, *holding = notes.agg(
+        F.count(F.lit(1)), F.avg(F.col("found")[0]),
+        *(F.count_if(F.col("found")[i] > 0) for i in range(1, len(words) + 1))).first()
+    length = 1.2 * (0.25 + 0.75 * F.col("found")[0] / (mean_length or 1.0))
 
-    def relevance(i: int) -> Column:
-        holding, n = every["holding"][i - 1], F.col("found")[i]
-        return F.log(1 + (every["n"] - holding + 0.5) / (holding + 0.5)) * 2.2 * n / (n + length)
+    def relevance(i: int, d: int) -> Column:
+        n = F.col("found")[i]
+        return math.log(1 + (n_notes - d + 0.5) / (d + 0.5)) * 2.2 * n / (n + length)
 
     hits = notes.where(F.exists(F.slice("found", 2, len(words)), lambda n: n > 0)).select(
-        "report_id", sum(relevance(i) for i in range(1, len(words) + 1)).alias("relevance"))
+        "report_id", sum(relevance(i, d) for i, d in enumerate(holding, 1)).alias("relevance"))
     return number_rows(hits, [F.col("relevance").desc(), F.col("report_id")], "place", out_path)
