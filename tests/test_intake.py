@@ -53,3 +53,14 @@ def test_all_channels_in_one_table(spark, data_dir, tmp_path):
     unreadable = workbooks.workbook_error_cells(spark, base).where("not readable").collect()
     assert {k for k in rejected if k.startswith("workbook_files:")} == {f"workbook_files:{r.path}" for r in unreadable}
     assert all(rejected.values()) and not {r.lineage.rpartition(":")[0] for r in rows} & set(rejected)
+
+
+def test_regions_of_any_name_get_a_workbook(spark, tmp_path):
+    """A region code is typed by people: it may hold a slash, be empty or start like a hidden file."""
+    codes = ["r1", " R1", "a/b", "", ".x", "_y", "%", "%2F", "50%25", "é 1", None]
+    rows = [(i, f"s{i}", " n ", None, c, 1.5, None, None, None, START) for i, c in enumerate(codes)]
+    spark.createDataFrame(rows, SITES).write.parquet(f"{tmp_path}/site_registry.parquet")
+    got = workbooks.export_region_workbooks(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert {r.site_id: (r.region, r.row_no) for r in got} == {
+        i: ("NONE" if c is None else c.strip().upper(), 3 if i == 1 else 2) for i, c in enumerate(codes)}
+    assert all((r.site_name, r.lat, r.lon) == (" n ", 1.5, None) for r in got)
