@@ -24,10 +24,16 @@ PARTS = 16
 
 
 class StoredTable:
-    """A table in ``folder`` whose rows are split by the whole number ``part``, modulo ``parts``."""
+    """A table in ``folder`` whose rows are split by the whole number ``part``, modulo ``parts``.
 
-    def __init__(self, spark: SparkSession, folder: str, part: Column | None = None, parts: int = PARTS):
-        self.spark, self.folder, self.parts = spark, folder.rstrip("/"), parts
+    With ``gather`` the rows of a part move to one task, which writes one file.
+    Tables whose parts grow large go without: tasks write the rows where the
+    merge left them, so these move once less and no task holds a whole part.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, part: Column | None = None, parts: int = PARTS,
+                 gather: bool = False):
+        self.spark, self.folder, self.parts, self.gather = spark, folder.rstrip("/"), parts, gather
         self.part = None if part is None else F.pmod(part, F.lit(parts)).cast("int")
         self.path = spark._jvm.org.apache.hadoop.fs.Path
         self.fs = self.path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -71,8 +77,10 @@ class StoredTable:
             start = self.rows(before, touched)
         merged = combine(start, rows)
         name = f"v={version:012d}"
-        (merged.withColumn("__part", self.part).repartition(self.parts, "__part")
-               .write.mode("overwrite").partitionBy("__part").parquet(f"{self.folder}/{name}"))
+        placed = merged.withColumn("__part", self.part)
+        if self.gather:
+            placed = placed.repartition(self.parts, "__part")
+        placed.write.mode("overwrite").partitionBy("__part").parquet(f"{self.folder}/{name}")
         parts = {k: v for k, v in known.items() if int(k) not in touched}
         new = {n.partition("=")[2]: f"{name}/{n}" for n in self._names(f"{self.folder}/{name}") if "=" in n}
         self._commit(version, {"schema": merged.schema.jsonValue(), "parts": parts | new})

@@ -59,3 +59,27 @@ def test_a_small_batch_rewrites_only_its_parts(spark, tmp_path):
     assert got == {k: "old" for k in range(80)} | {1: "a", 9: "c", 17: "d", 200: "b"}
     left = {f"{v}/{p}" for v in os.listdir(tmp_path) if v.startswith("v=") for p in os.listdir(tmp_path / v) if "=" in p}
     assert left == set(table.manifest()["parts"].values()) | set(table.manifest(before=3)["parts"].values())
+
+
+def _reports(*rows):
+    """Made-up reports (id, site, submitted hour, arrived hour, score) with all other columns null."""
+    start = datetime(2025, 5, 1)
+    return [(i, site, start + timedelta(hours=at), start + timedelta(hours=came), None, None, None, None, score,
+             *[None] * 7) for i, site, at, came, score in rows]
+
+
+def _land(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).repartition(5).write.mode("append").parquet(folder)
+
+
+def test_upserts_merge_all_arrived_files_at_once(spark, tmp_path):
+    """The number of files decides neither how often the table is rewritten nor what it holds."""
+    uploads = [[(f"r{i}", "s1", 1, 2, 1.0) for i in range(40)],
+               [(f"r{i}", "s1", 1, 3 if i % 2 else 1, 2.0) for i in range(30, 60)]]
+    for upload in uploads:
+        _land(spark, _reports(*upload), VISIT_SCHEMA, f"{tmp_path}/land")
+        jobs.run_visit_upserts(spark, f"{tmp_path}/land", f"{tmp_path}/table", f"{tmp_path}/check")
+    assert StoredTable(spark, f"{tmp_path}/table").versions() == [0, 1]
+    got = stored_table(spark, f"{tmp_path}/table").select("report_id", "score").collect()
+    assert sorted(map(tuple, got)) == sorted(
+        (f"r{i}", 2.0 if i >= 40 or i >= 30 and i % 2 else 1.0) for i in range(60))
