@@ -83,3 +83,14 @@ def test_upserts_merge_all_arrived_files_at_once(spark, tmp_path):
     got = stored_table(spark, f"{tmp_path}/table").select("report_id", "score").collect()
     assert sorted(map(tuple, got)) == sorted(
         (f"r{i}", 2.0 if i >= 40 or i >= 30 and i % 2 else 1.0) for i in range(60))
+
+
+def test_totals_are_renewed_once_for_all_arrived_files(spark, tmp_path):
+    sites = spark.createDataFrame([(1, "S1", "north", 1.0, 1.0, "well")],
+                                  "site_id long, site_code string, region_code string, lat double, lon double, category string")
+    for upload in ([(f"r{i}", "s1", 1, 2, 1.0) for i in range(40)], [(f"r{i}", "s9", 1, 3, 4.0) for i in range(10)]):
+        _land(spark, _reports(*upload), VISIT_SCHEMA, f"{tmp_path}/land")
+        jobs.run_dashboard_totals(spark, sites, f"{tmp_path}/land", f"{tmp_path}/out", f"{tmp_path}/check")
+    assert StoredTable(spark, f"{tmp_path}/out/totals").versions() == [0, 1]
+    got = jobs.dashboard_totals(spark, f"{tmp_path}/out").select("region", "n_reports", "n_sites", "mean_score").collect()
+    assert sorted(map(tuple, got)) == [("NORTH", 30, 1, 1.0), ("unknown", 10, 0, 4.0)]
