@@ -94,3 +94,22 @@ def test_totals_are_renewed_once_for_all_arrived_files(spark, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/out/totals").versions() == [0, 1]
     got = jobs.dashboard_totals(spark, f"{tmp_path}/out").select("region", "n_reports", "n_sites", "mean_score").collect()
     assert sorted(map(tuple, got)) == [("NORTH", 30, 1, 1.0), ("unknown", 10, 0, 4.0)]
+
+
+def test_cell_edits_merge_at_once_and_keep_formats(spark, tmp_path):
+    """Edited cells keep their format and spans, also after they were cleared; new cells get the usual ones."""
+    start = spark.createDataFrame(
+        [("b", "t", r, 1, "number", "1", "0.00", "=A1", 2, 3) for r in range(20)],
+        "book_id string, tab string, row_no int, col_no int, kind string, value string, number_format string, "
+        "formula string, row_span int, col_span int")
+    edits = "edit_seq long, edited_at timestamp_ntz, editor string, book_id string, tab string, row_no int, col_no int, " \
+            "kind string, value string"
+    edit = lambda seq, row, value: (seq, datetime(2025, 5, 1), "ed", "b", "t", row, 1, "text", value)
+    for upload in ([edit(r, r, None) for r in range(10, 30)], [edit(100 + r, r, "new") for r in range(15, 25)]):
+        _land(spark, upload, edits, f"{tmp_path}/land")
+        jobs.run_sheet_state(spark, start, f"{tmp_path}/land", f"{tmp_path}/table", f"{tmp_path}/check")
+    assert StoredTable(spark, f"{tmp_path}/table").versions() == [0, 1]
+    got = {r.row_no: tuple(r)[4:] for r in jobs.current_cells(spark, f"{tmp_path}/table").collect()}
+    assert got == ({r: ("number", "1", "0.00", "=A1", 2, 3) for r in range(10)}
+                   | {r: ("text", "new", "0.00", None, 2, 3) for r in range(15, 20)}
+                   | {r: ("text", "new", "General", None, 1, 1) for r in range(20, 25)})
