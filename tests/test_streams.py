@@ -113,3 +113,11 @@ def test_cell_edits_merge_at_once_and_keep_formats(spark, tmp_path):
     assert got == ({r: ("number", "1", "0.00", "=A1", 2, 3) for r in range(10)}
                    | {r: ("text", "new", "0.00", None, 2, 3) for r in range(15, 20)}
                    | {r: ("text", "new", "General", None, 1, 1) for r in range(20, 25)})
+
+
+def test_hourly_counts_merge_all_arrived_files_at_once(spark, tmp_path):
+    for came in (2, 3):
+        _land(spark, _reports(*[(f"r{i}", "s1", 1, came, 1.0) for i in range(40)]), VISIT_SCHEMA, f"{tmp_path}/land")
+        jobs.run_hourly_counts(spark, f"{tmp_path}/land", f"{tmp_path}/out", f"{tmp_path}/check")
+    assert StoredTable(spark, f"{tmp_path}/out/counted").versions() == [0, 1]
+    assert [tuple(r)[1:] for r in jobs.hourly_counts(spark, f"{tmp_path}/out").collect()] == [(80, 40, 1)]
