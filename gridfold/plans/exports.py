@@ -13,7 +13,7 @@ from gridfold.operators.relational import join_summary
 from gridfold.operators.rows import latest_per_key
 from gridfold.plans.common import registry, visits
 from gridfold.session import work_dir
-from gridfold.sources.tables import VISIT_SCHEMA, read_table, write_table
+from gridfold.sources.tables import VISIT_COLUMNS, VISIT_SCHEMA, read_table, write_table
 
 # CSV dialect shared by writer and reader: RFC 4180 quoting (quotes doubled),
 # fields quoted only when needed, white space kept, null and empty text both
@@ -104,8 +104,10 @@ def ingest_visit_reports(spark: SparkSession, base: str, folder: str | None = No
                .when(F.col("site_id").isNull(), "unknown site_code"))
     bad = j.where(reason.isNotNull()).select(*VISIT_SCHEMA.names, reason.alias("reason"))
     write_table(bad, f"{folder}/quarantine")
-    good = j.where(reason.isNull()).select(*VISIT_SCHEMA.names, "site_id")
-    # site_id follows from site_code, so carrying it last leaves the order intact
+    # The columns after amount only order versions that are alike in all columns used here, so they stay behind;
+    # site_id follows from site_code, so carrying it last leaves the order intact.
+    ordered = VISIT_COLUMNS[:VISIT_COLUMNS.index("amount") + 1]
+    good = j.where(reason.isNull()).select(*ordered, "site_id")
     latest = latest_per_key(good, ["report_id"], ["ingested_at"])
     s = parse.score("score")
     clean = lambda c: squish(nfc(F.col(c)))

@@ -29,6 +29,14 @@ def test_ingest_keeps_good_reports_and_lists_the_others(spark, base, tmp_path):
         (r[0], "missing site_code" if r[1] is None else "unknown site_code") for r in made_reports() if not known(r))
 
 
+def test_ingest_orders_versions_without_long_texts(spark, base, tmp_path, monkeypatch):
+    """Notes and the like are not in the result, so they do not take part in the sort of versions."""
+    seen, latest = [], exports.latest_per_key
+    monkeypatch.setattr(exports, "latest_per_key", lambda df, *a: seen.extend(df.columns) or latest(df, *a))
+    exports.ingest_visit_reports(spark, base, str(tmp_path))
+    assert "amount" in seen and not {"location", "tags", "props", "notes"} & set(seen)
+
+
 def test_sites_in_one_place_are_grouped(spark, tmp_path):
     """A chain of sites 40 m apart across the antimeridian, many at one point, and some apart."""
     step = 0.04 / 111.195
