op4_likelihood: group texts by language and send words out once

Symptom: Scoring texts shuffled about five times the size of the documents table.
Evidence: Over 0.51 GB, 2,505 MB were shuffled and 65 million rows read. Every group of texts held words of all languages, and each group's words were shuffled twice, to be counted and again to be looked up.
Fix: Languages now follow one another through the groups, so a group has fewer distinct words. The vocabulary keeps the groups that each word belongs to, which replaces the join that looked words up and a stored table. Words of held-out texts that training texts also have are no longer sent. Scores are unchanged.
Effect: at 0.6 GB of input CPU 1015 -> 791 s, shuffle 2.86 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.91 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 210 -> 75 MB; at 6 GB of input CPU 6668 -> 5066 s, shuffle 28.53 -> 20.18 GB, spill 0.00 -> 0.00 GB, read 23.01 -> 18.78 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 814 -> 738 MB; with hot keys, at 0.6 GB of input CPU 501 -> 463 s, shuffle 0.86 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.58 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 88 -> 75 MB.

@@ -66,7 +66,7 @@ def adapted_weights(words: DataFrame, lattice, weights: np.ndarray) -> np.ndarra
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each group's words with their counts in the training texts of each language.
 
-    Held-out texts count for language -1.  ``lead`` marks one row of each word.
+    ``lead`` marks one row of each word.  Words that only held-out texts have come with language -1.
     """
     groups = defaultdict(lambda: defaultdict(Counter))
     for batch in batches:
@@ -75,12 +75,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while groups:
         group, langs = groups.popitem()
         known = set()
-        for lang, seen in langs.items():
-            words = list(seen)
+        for lang in sorted(langs, key=lambda code: code == -1):
+            seen = langs[lang]
+            words = [w for w in seen if lang != -1 or w not in known]
             lead = [w not in known for w in words]
             known.update(words)
             columns = [pa.array(np.full(len(words), group)), pa.array(np.full(len(words), lang, np.int32)),
-                       pa.array(words, pa.binary()), pa.array(np.fromiter(seen.values(), np.int64, len(words))),
+                       pa.array(words, pa.binary()), pa.array([seen[w] for w in words], pa.int64()),
                        pa.array(lead, pa.bool_())]
             whole = pa.record_batch(columns, names=["group", "lang", "word", "n", "lead"])
             yield from (whole.slice(at, 50_000) for at in range(0, len(whole), 50_000))
@@ -127,6 +128,23 @@ class _Mixture:
         return known, base, (spelled + top + np.log(np.exp(whole - top[:, None]).sum(axis=1))) / LN10
 
 
+def by_language(docs: DataFrame, langs: list, sizes: list[int], groups: int) -> DataFrame:
+    """``docs`` with a ``group`` from 0 to ``groups`` - 1; groups are of about equal size.
+
+    ``sizes`` are those of the texts in each of ``langs``.  Languages follow one
+    another through the groups: texts of one language share more words, so
+    there are fewer words to exchange between groups.
+    """
+    widths = [size * groups / sum(sizes) for size in sizes]
+    places = docs.sparkSession.createDataFrame(
+        [(lang, sum(widths[:k], 0.0), width) for k, (lang, width) in enumerate(zip(langs, widths))],
+        f"name {docs.schema['lang'].dataType.simpleString()}, first double, width double")
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    group = F.least(F.floor(F.col("first") + chance * F.col("width")), F.lit(groups - 1))
+    return docs.join(F.broadcast(places), F.col("lang").eqNullSafe(F.col("name")), "left").select(
+        *docs.columns, group.alias("group"))
+
+
 def document_likelihood(docs: DataFrame, held_out: Column, pieces: str | None = None) -> DataFrame:
     """log10 probability of every text, learned from the rows that are not ``held_out``.
 
@@ -141,46 +159,51 @@ def document_likelihood(docs: DataFrame, held_out: Column, pieces: str | None =
     included.  No column but the text plays a part in a score.
 
     Texts are dealt into groups of limited size.  The words of all groups are
-    counted together, each distinct word is spelled once, and every group gets
-    what is known of its own words back, so no task needs the whole vocabulary.
+    counted together, with the groups that have them.  Each distinct word is
+    spelled once, and what is known of it goes back to its groups, so no task
+    needs the whole vocabulary.
     """
     spark = docs.sparkSession
     names, weights = read_pieces(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    # one small row for each language
-    langs = docs.where(~held_out).groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").collect()
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups, languages = size // GROUP_BYTES + 1, max(1, len(langs))
-    codes = spark.createDataFrame([(r.lang, k) for k, r in enumerate(langs)],
+    langs = docs.groupBy("lang").agg(
+        F.count_if(~held_out).alias("n"), F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("texts"))
+    langs = langs.orderBy("lang").collect()  # one small row for each language
+    sizes = [(r.bytes or 0) + r.texts for r in langs]
+    groups = sum(sizes) // GROUP_BYTES + 1
+    trained = [r for r in langs if r.n]
+    languages = max(1, len(trained))
+    texts = by_language(docs.select("doc_id", F.col("text").cast("binary").alias("text"), "lang", held_out.alias("held_out")),
+                        [r.lang for r in langs], sizes, groups)
+    codes = spark.createDataFrame([(r.lang, k) for k, r in enumerate(trained)],
                                   f"name {docs.schema['lang'].dataType.simpleString()}, code int")
-    coded = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"), "lang",
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
-    coded = coded.join(F.broadcast(codes), F.col("lang").eqNullSafe(F.col("name")), "left").select(
+    coded = texts.join(F.broadcast(codes), F.col("lang").eqNullSafe(F.col("name")), "left").select(
         "group", "text", F.when(F.col("held_out"), -1).otherwise(F.col("code")).alias("lang"))
-    placed = stored(coded.repartitionById(groups, F.col("group").cast("int")).mapInArrow(
-        _count, "group long, lang int, word binary, n long, lead boolean"), "group_words")
+    placed = coded.repartitionById(groups, F.col("group").cast("int")).mapInArrow(
+        _count, "group long, lang int, word binary, n long, lead boolean")
 
     lattice = spark.sparkContext.broadcast(Lattice(names))
 
     parts = max(groups, spark.sparkContext.defaultParallelism)
     entry = F.when(F.col("lang") >= 0, F.col("n") * languages + F.col("lang"))
-    counted = (placed.repartition(parts, "word").groupBy("word", "lang").agg(F.sum("n").alias("n"))
-               .groupBy("word").agg(F.collect_list(entry).alias("seen")))
+    counted = (placed.repartition(parts, "word").groupBy("word", "lang")
+               .agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("lead"), F.col("group"))).alias("groups"))
+               .groupBy("word").agg(F.collect_list(entry).alias("seen"), F.flatten(F.collect_list("groups")).alias("groups")))
     vocabulary = stored(counted, "vocabulary")
     sums = np.zeros((3, languages))
-    sums[0, :len(langs)] = [r.n for r in langs]
+    sums[0, :len(trained)] = [r.n for r in trained]
     each = vocabulary.select(F.explode("seen").alias("seen")).groupBy((F.col("seen") % languages).alias("lang"))
     for r in each.agg(F.sum(F.floor(F.col("seen") / languages)).alias("n"), F.count("*").alias("words")).collect():
         sums[1:, r.lang] = r.n, r.words
     mixture = _Mixture(*sums)
-    trained = vocabulary.where(F.size("seen") > 0)
-    known = trained.count() + mixture.end[1]
-    adapted = adapted_weights(trained, lattice, weights)
+    learned = vocabulary.where(F.size("seen") > 0)
+    known = learned.count() + mixture.end[1]
+    adapted = adapted_weights(learned, lattice, weights)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [w.decode("utf-8", "replace") for w in batch["word"].to_pylist()]
             spelled = lattice.value.log_probability(words, adapted[None])[0].astype(np.float32)
-            yield pa.record_batch([batch["word"], batch["seen"], pa.array(spelled)], names=["word", "seen", "spelled"])
+            yield batch.append_column("spelled", pa.array(spelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, place, parts = None, {}, []
@@ -212,11 +235,9 @@ def document_likelihood(docs: DataFrame, held_out: Column, pieces: str | None =
                                            *map(pa.array, mixture.score(at, lengths))],
                                           names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    returned = placed.where("lead").select("group", "word").join(
-        vocabulary.mapInArrow(spell, "word binary, seen array<long>, spelled float"), "word")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"),
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
-    scored = (returned.unionByName(texts, allowMissingColumns=True)
+    returned = vocabulary.mapInArrow(spell, "word binary, seen array<long>, groups array<long>, spelled float").select(
+        F.explode("groups").alias("group"), "word", "seen", "spelled")
+    scored = (returned.unionByName(texts.drop("lang"), allowMissingColumns=True)
               .repartitionById(groups, F.col("group").cast("int"))
               .sortWithinPartitions("group", F.col("word").isNull())
               .mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, "

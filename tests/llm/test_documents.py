@@ -293,6 +293,33 @@ def test_likelihood_equals_plain_computation(docs, none):
     assert likelihood.document_likelihood(none, held).count() == 0
 
 
+def test_likelihood_groups_texts_by_language(spark, monkeypatch):
+    """Few groups share a language, and scores do not depend on the groups; made-up texts, some empty or repeated."""
+    rng, kept = random.Random(8), {}
+    made = [(i, " ".join(rng.choices([f"{lang}{w}" for w in WORDS] + ["42"], k=20)), lang)
+            for i in range(200) for lang in ("de", "en", None)]
+    made += [(1, None, "xx"), (6, "", "en"), (7, "only here", "held"), *made[:5]]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string").repartition(3)
+    held = likelihood.F.col("doc_id") % 5 == 2
+
+    def keep(df, name, stored=likelihood.stored):
+        kept[name] = stored(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(likelihood, "stored", keep)
+    whole, split = [], []
+    for size, found in ((likelihood.GROUP_BYTES, whole), (10_000, split)):
+        monkeypatch.setattr(likelihood, "GROUP_BYTES", size)
+        found += [(r.doc_id, r.held_out, r.n_tokens, r.n_known, r.base_score, r.score)
+                  for r in likelihood.document_likelihood(docs, held).collect()]
+    assert len(whole) == len(made)
+    assert sorted(split) == [pytest.approx(w, rel=1e-5) for w in sorted(whole)]
+    groups = {r.word.decode(): set(r.groups) for r in kept["vocabulary"].collect()}
+    number = len(set.union(*groups.values()))
+    assert number > 6 and len(groups["42"]) >= number - 1
+    assert all(len(groups[f"{lang}river"]) <= number // 3 + 2 for lang in ("de", "en"))
+
+
 def test_lattice_against_plain_recursion():
     pieces = ["▁", "a", "b", "ab", "▁a", "ba", "▁ab"]
     lattice = likelihood.Lattice(pieces)
