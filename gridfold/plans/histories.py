status_time_by_month: find periods with fewer shuffles

Symptom: Measuring the time in each status shuffled far more than the reports that it reads.
Evidence: Over 0.08 GB, 223 MB were written to shuffles and 309 MB read. Looking up earlier values sorted the rows by site and hour, then shuffled them again to join the values of earlier hours. Every site also got an artificial last event, for which all reports were put in order a second time.
Fix: Rows are joined where they were sorted, the last values of an hour come from the same sort, and a period's end is the next change of status instead of an artificial event. Hours are summed for each site before they are added up. registry_version_history and sheet_audit_trail use the same lookup. Results are unchanged.
Effect: at 1 GB of input CPU 924 -> 733 s, shuffle 2.15 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 839 -> 805 MB; at 6 GB of input CPU 3320 -> 2522 s, shuffle 14.30 -> 10.90 GB, spill 0.05 -> 0.09 GB, read 1.54 -> 1.54 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 863 -> 693 s, shuffle 2.01 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 797 -> 780 MB.

@@ -57,10 +57,12 @@ def status_time_by_month(spark: SparkSession, base: str) -> DataFrame:
     parts = held.withColumn("month", F.explode(F.sequence(first, last, F.expr("interval 1 month"))))
     begins = F.greatest("since", F.col("month").cast("timestamp_ntz"))
     ends = F.least("until", F.add_months("month", 1).cast("timestamp_ntz"))
-    micros = (epoch_micros(ends) - epoch_micros(begins)).cast("decimal(20,0)")  # a sum over all sites may exceed a long
-    return (parts.select("region", "month", F.col("state").alias("status"), "site_id", micros.alias("micros"))
-                 .where("micros > 0").groupBy("region", "month", "status")
-                 .agg((F.sum("micros").cast("double") / 3.6e9).alias("hours"), F.count_distinct("site_id").alias("n_sites")))
+    by_site = (parts.select("region", "month", F.col("state").alias("status"), "site_id",
+                            (epoch_micros(ends) - epoch_micros(begins)).alias("micros"))
+                    .where("micros > 0").groupBy("region", "month", "status", "site_id").agg(F.sum("micros").alias("micros")))
+    micros = F.sum(F.col("micros").cast("decimal(20,0)"))  # a sum over all sites may exceed a long
+    return by_site.groupBy("region", "month", "status").agg(
+        (micros.cast("double") / 3.6e9).alias("hours"), F.count("site_id").alias("n_sites"))
 
 
 def sheet_audit_trail(spark: SparkSession, base: str, marker: str = "report id") -> DataFrame:
