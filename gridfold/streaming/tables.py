@@ -73,7 +73,7 @@ class StoredTable:
         touched = set(range(self.parts))
         if before:
             if self.parts > 1:
-                touched = {r[0] for r in rows.select(self.part).distinct().collect()}  # at most ``parts``
+                touched = self._touched(rows)
             start = self.rows(before, touched)
         merged = combine(start, rows)
         name = f"v={version:012d}"
@@ -88,6 +88,19 @@ class StoredTable:
         self.written.update(new.values())
         return touched
 
+    def _touched(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` belong to.
+
+        The first few rows of a large batch mostly show that these are all
+        parts; only if not are all rows read for it.
+        """
+        some, part = 32 * self.parts, rows.select(self.part)
+        first = part.head(some)
+        touched = {r[0] for r in first}
+        if len(first) < some or touched >= set(range(self.parts)):
+            return touched
+        return {r[0] for r in part.distinct().collect()}  # at most ``parts``
+
     def _commit(self, version: int, manifest: dict) -> None:
         folder = f"{self.folder}/_manifests"
         draft, final = self.path(f"{folder}/{version:012d}.draft"), self.path(f"{folder}/{version:012d}.json")

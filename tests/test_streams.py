@@ -61,6 +61,25 @@ def test_a_small_batch_rewrites_only_its_parts(spark, tmp_path):
     assert left == set(table.manifest()["parts"].values()) | set(table.manifest(before=3)["parts"].values())
 
 
+def test_a_large_batch_is_read_once(spark, tmp_path):
+    """Its first rows show that it belongs to all parts; rows that do not are all looked at."""
+    table, read = StoredTable(spark, str(tmp_path), F.col("k"), parts=8), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def put(keys, version):
+        rows = keys.toDF("k").mapInArrow(counted, "k long")
+        return table.merge(rows, version, lambda old, new: old.unionByName(new).distinct(), start=spark.range(0).toDF("k"))
+    for version in (0, 1):
+        assert put(spark.range(0, 40_000, 1, 8), version) == set(range(8))
+    assert 80_000 <= read.value < 90_000
+    assert put(spark.range(0, 40_000, 8, 4).union(spark.range(50_003, 50_004)), 2) == {0, 3}
+    assert stored_table(spark, str(tmp_path)).count() == 40_001
+
+
 def _reports(*rows):
     """Made-up reports (id, site, submitted hour, arrived hour, score) with all other columns null."""
     start = datetime(2025, 5, 1)
